@@ -21,7 +21,9 @@ def confirmed_cookies(confirmations: DataFrame) -> DataFrame:
     )
 
 
-def with_visitor(hits: DataFrame, confirmations: DataFrame, ordered: bool = False) -> DataFrame:
+def with_visitor(
+    hits: DataFrame, confirmations: DataFrame, ordered: bool = False, split_null_keys: bool = True
+) -> DataFrame:
     """Add ``visitor``: ``set_cookie`` when that cookie was confirmed, else ``uniq``.
 
     With ``ordered=True`` a confirmation counts only when it arrived at or after
@@ -32,8 +34,19 @@ def with_visitor(hits: DataFrame, confirmations: DataFrame, ordered: bool = Fals
     never pile up in the single shuffle partition that NULL keys hash to. The
     confirmed-cookie table is joined by shuffle; adaptive execution turns it
     into a broadcast only when its measured size is below the threshold.
+    A streaming micro-batch passes ``split_null_keys=False`` and joins all
+    rows at once, since a stream cannot be read twice.
     """
     cookies = confirmed_cookies(confirmations)
+    if not split_null_keys:
+        joined = hits.join(cookies, hits["set_cookie"] == cookies["cookie"], "left")
+        matched = F.col("_confirmed_seq").isNotNull()
+        if ordered:
+            matched = matched & (F.col("_confirmed_seq") >= F.col("seq"))
+        return joined.select(
+            *[hits[c] for c in hits.columns],
+            F.when(matched, F.col("set_cookie")).otherwise(F.col("uniq")).alias("visitor"),
+        )
     offered = hits.where(F.col("set_cookie").isNotNull())
     joined = offered.join(cookies, offered["set_cookie"] == cookies["cookie"], "left")
     matched = F.col("_confirmed_seq").isNotNull()

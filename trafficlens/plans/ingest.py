@@ -70,14 +70,9 @@ def feed_content_type(spark: SparkSession, folder: str) -> DataFrame:
     return _events(spark, folder).select("delivery_id", "line_no", feed_type(F.col("content_type")).alias("feed_type"))
 
 
-def arrival_seq(received_at, line_no):
-    """Arrival order of a delivered line as one number: receipt time in microseconds, then position."""
-    return F.unix_micros(received_at) * 1000 + line_no
-
-
 def enrich_events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events enriched into fact rows: date and time, agent, type, os, mult, visitor id, referrer domain."""
-    events = _events(spark, folder).withColumn("seq", arrival_seq(F.col("received_at"), F.col("line_no")))
+    events = _events(spark, folder).withColumn("seq", wire.arrival_seq(F.col("received_at"), F.col("line_no")))
     hits = E.blank_to_null_columns(E.enrich(E.with_time_split(events, now_col="received_at")))
     return hits.select("delivery_id", "line_no", *E.HIT_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators import capture as CAP
 from trafficlens.operators import enrich as E
 from trafficlens.operators.identity import dedupe_events, with_visitor
-from trafficlens.plans.ingest import ARRIVAL_ORDER, arrival_seq
+from trafficlens.plans.ingest import ARRIVAL_ORDER
 from trafficlens.session import scratch_path
 from trafficlens.sources import store as S
 from trafficlens.sources import tables as T
@@ -77,7 +77,7 @@ def ingest_event_lines(spark: SparkSession, folder: str, store: str | None = Non
     """
     target = store or scratch_path(spark, "store")
     events = wire.read_event_lines(T.ingest_lines(spark, folder)).withColumn(
-        "seq", arrival_seq(F.col("received_at"), F.col("line_no"))
+        "seq", wire.arrival_seq(F.col("received_at"), F.col("line_no"))
     )
     confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
         F.col("uniq").alias("cookie"), "seq"

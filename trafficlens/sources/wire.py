@@ -137,3 +137,8 @@ def write_events(events: DataFrame, path: str) -> None:
     )
     line = F.to_json(payload, {"ignoreNullFields": "false"})
     events.select(line.alias("value")).write.mode("overwrite").text(path)
+
+
+def arrival_seq(received_at: Column, line_no: Column) -> Column:
+    """Arrival order of a delivered line as one number: receipt time in microseconds, then position."""
+    return F.unix_micros(received_at) * 1000 + line_no
