@@ -23,6 +23,8 @@ FLAGS = "(?iUd)"
 
 # Agent rule patterns, in rule order. A "name" is a run of word characters,
 # dots, hyphens, underscores, at signs and spaces that ends in a non-space.
+# Products named wherever they occur in the user agent, even inside a word.
+SPECIAL_AGENTS = ("Leed", "BeyondPod", "360Spider", "Lark", "Nutch", "Skype", "leakix.net", "uni-app")
 AGENT_SPECIAL = FLAGS + r"(?:Leed|BeyondPod|360Spider|Lark|Nutch|Skype|leakix\.net|uni-app)"
 AGENT_UUID_PREFIX = FLAGS + r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}/\d+ ([^;(/]+)"
 AGENT_COMPATIBLE = FLAGS + r"compatible; ([^;(/+]*[^;(/+ ])"
@@ -49,19 +51,42 @@ BROWSER_AGENTS = (
 )
 # User-agent fragments of automated clients; the unescaped dot in ".rb" matches any character.
 BOT_PATTERN = FLAGS + r"bot|crawl|fetch|node|ruby|.rb|python|curl|okhttp|spider|scan|nutch|mastodon|\+http"
+BOT_FRAGMENTS = (
+    "bot", "crawl", "fetch", "node", "ruby", "rb", "python", "curl", "okhttp", "spider", "scan", "nutch",
+    "mastodon", "+http",
+)
 FEED_PATTERN = FLAGS + r"rss"
-# Operating systems, tested in this order as plain substrings.
+# Operating systems, tested in this order as plain substrings, with the fragments each test needs.
 OS_PATTERNS = (
-    ("Android", FLAGS + r"Android"),
-    ("Windows", FLAGS + r"Windows"),
-    ("iOS", FLAGS + r"iOS|iPhone|iPad|Mobile.*Safari"),
-    ("macOS", FLAGS + r"macOS|Mac OS|Macintosh|Darwin"),
-    ("Linux", FLAGS + r"Linux|X11"),
+    ("Android", FLAGS + r"Android", ("android",)),
+    ("Windows", FLAGS + r"Windows", ("windows",)),
+    ("iOS", FLAGS + r"iOS|iPhone|iPad|Mobile.*Safari", ("ios", "iphone", "ipad", "mobile")),
+    ("macOS", FLAGS + r"macOS|Mac OS|Macintosh|Darwin", ("macos", "mac os", "macintosh", "darwin")),
+    ("Linux", FLAGS + r"Linux|X11", ("linux", "x11")),
 )
 SUBSCRIBERS_PATTERN = FLAGS + r"(\d+) subscriber"
 FEED_ID_PATTERN = FLAGS + r"feed-id[=:]([A-Za-z0-9_]+)"
 
 
+def _non_ascii(text: Column) -> Column:
+    return text.rlike(r"[^\x00-\x7F]")
+
+
+def may_contain(text: Column, *fragments: str) -> Column:
+    """False only when a case-insensitive pattern built on ``fragments`` cannot match.
+
+    On ASCII text, Unicode case folding equals ASCII case folding, so a plain
+    substring search on the lower-cased text decides it; text with other
+    characters always goes on to the full pattern. The substring searches are
+    far cheaper than a case-insensitive alternation tried at every position.
+    """
+    lowered = F.lower(text)
+    found = F.lit(False)
+    for fragment in fragments:
+        found = found | lowered.contains(fragment.lower())
+    return _non_ascii(text) | found
+
+
 def dequote(ua: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
     quoted = (F.length(ua) >= 2) & ua.startswith('"') & ua.endswith('"')
@@ -81,13 +106,14 @@ def agent_candidates(user_agent: Column, unquoted: Column | None = None) -> list
     first = F.regexp_extract(s, AGENT_MOZILLA_FIRST, 1)
     safari = F.regexp_extract(s, AGENT_MOZILLA_SAFARI, 1)
     slash = F.regexp_extract(s, AGENT_BEFORE_SLASH, 1)
+    has_bot = may_contain(s, "bot")
     return [
-        _rule(F.regexp_extract(s, AGENT_SPECIAL, 0)),
+        _rule(F.when(may_contain(s, *SPECIAL_AGENTS), F.regexp_extract(s, AGENT_SPECIAL, 0))),
         _rule(F.regexp_extract(s, AGENT_UUID_PREFIX, 1)),
-        _rule(F.regexp_extract(s, AGENT_COMPATIBLE, 1)),
-        _rule(F.regexp_extract(s, AGENT_BOT_BEFORE, 0)),
-        _rule(F.regexp_extract(s, AGENT_BOT_WORD, 0)),
-        F.when(s.rlike(AGENT_TRIDENT), F.lit("Trident")),
+        _rule(F.when(may_contain(s, "compatible; "), F.regexp_extract(s, AGENT_COMPATIBLE, 1))),
+        _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_BEFORE, 0))),
+        _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_WORD, 0))),
+        F.when(may_contain(s, "trident/") & s.rlike(AGENT_TRIDENT), F.lit("Trident")),
         _rule(F.when(~first.isin(*MOZILLA_CHAIN_WORDS), first)),
         _rule(F.when(F.lower(safari) != "version", safari)),
         _rule(F.regexp_extract(s, AGENT_MOZILLA_LAST, 1)),
@@ -99,13 +125,17 @@ def agent_candidates(user_agent: Column, unquoted: Column | None = None) -> list
     ]
 
 
-def agent_rule_number(user_agent: Column, unquoted: Column | None = None) -> Column:
-    """Number (1 to 14) of the rule that named the agent; NULL when none did."""
-    cands = agent_candidates(user_agent, unquoted)
-    expr = None
-    for i, c in enumerate(cands, start=1):
-        expr = F.when(c.isNotNull(), F.lit(i)) if expr is None else expr.when(c.isNotNull(), F.lit(i))
-    return F.when(null_to_blank(user_agent) != "", expr)
+def agent_with_rule(user_agent: Column, unquoted: Column | None = None) -> Column:
+    """Struct of (agent, rule): the client product and the number (1 to 14) of the rule that named it.
+
+    Each rule is evaluated at most once; both fields are NULL when no rule applies.
+    """
+    tagged = [
+        F.when(c.isNotNull(), F.struct(c.alias("agent"), F.lit(i).alias("rule")))
+        for i, c in enumerate(agent_candidates(user_agent, unquoted), start=1)
+    ]
+    none = F.struct(F.lit(None).cast("string").alias("agent"), F.lit(None).cast("int").alias("rule"))
+    return F.when(null_to_blank(user_agent) != "", F.coalesce(*tagged, none)).otherwise(none)
 
 
 def agent(user_agent: Column, unquoted: Column | None = None) -> Column:
@@ -117,9 +147,9 @@ def client_type(user_agent: Column, agent_name: Column) -> Column:
     """``feed``, ``browser`` or ``bot`` from the raw user agent and the agent name."""
     ua = null_to_blank(user_agent)
     return (
-        F.when(ua.rlike(FEED_PATTERN), F.lit("feed"))
+        F.when(may_contain(ua, "rss") & ua.rlike(FEED_PATTERN), F.lit("feed"))
         .when(F.coalesce(agent_name.isin(*BROWSER_AGENTS), F.lit(False)), F.lit("browser"))
-        .when(ua.rlike(BOT_PATTERN), F.lit("bot"))
+        .when(may_contain(ua, *BOT_FRAGMENTS) & ua.rlike(BOT_PATTERN), F.lit("bot"))
         .when(ua.startswith("Mozilla/"), F.lit("browser"))
         .otherwise(F.lit("bot"))
     )
@@ -129,14 +159,16 @@ def operating_system(user_agent: Column) -> Column:
     """First operating system whose name fragments occur in the raw user agent; NULL otherwise."""
     ua = null_to_blank(user_agent)
     expr = None
-    for name, pattern in OS_PATTERNS:
-        expr = F.when(ua.rlike(pattern), F.lit(name)) if expr is None else expr.when(ua.rlike(pattern), F.lit(name))
+    for name, pattern, fragments in OS_PATTERNS:
+        test = may_contain(ua, *fragments) & ua.rlike(pattern)
+        expr = F.when(test, F.lit(name)) if expr is None else expr.when(test, F.lit(name))
     return expr
 
 
 def subscriber_count(user_agent: Column) -> Column:
     """Readers a request stands for: the number before `` subscriber``; 1 when absent or beyond 64 bits."""
-    digits = extract(null_to_blank(user_agent), SUBSCRIBERS_PATTERN, 1)
+    ua = null_to_blank(user_agent)
+    digits = F.when(may_contain(ua, " subscriber"), extract(ua, SUBSCRIBERS_PATTERN, 1))
     return F.coalesce(digits.try_cast("bigint"), F.lit(1).cast("bigint"))
 
 
@@ -149,7 +181,7 @@ def fingerprint(ip: Column, user_agent: Column, agent_name: Column) -> Column:
     """
     ua = null_to_blank(user_agent)
     name = null_to_blank(agent_name)
-    feed_id = extract(ua, FEED_ID_PATTERN, 1)
+    feed_id = F.when(may_contain(ua, "feed-id"), extract(ua, FEED_ID_PATTERN, 1))
     has_both = (ua != "") & (name != "")
     return (
         F.when(has_both & feed_id.isNotNull(), hash_id(F.concat_ws("/", name, feed_id)))

@@ -89,12 +89,10 @@ def referrer_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_agent(log: DataFrame) -> DataFrame:
     staged = log.withColumn("_ua_unquoted", A.dequote(F.col("user_agent")))
-    return staged.withColumns(
-        {
-            "agent": A.agent(F.col("user_agent"), F.col("_ua_unquoted")),
-            "agent_rule": A.agent_rule_number(F.col("user_agent"), F.col("_ua_unquoted")),
-        }
-    ).drop("_ua_unquoted")
+    named = staged.withColumn("_named", A.agent_with_rule(F.col("user_agent"), F.col("_ua_unquoted")))
+    return named.withColumns(
+        {"agent": F.col("_named.agent"), "agent_rule": F.col("_named.rule")}
+    ).drop("_ua_unquoted", "_named")
 
 
 def classify_agent(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.functions.agents import SUBSCRIBERS_PATTERN
+from trafficlens.functions.agents import SUBSCRIBERS_PATTERN, may_contain
 from trafficlens.schema import EVENT_FIELDS, WIRE_KEYS
 
 # Hyphenated 8-4-4-4-12 hexadecimal UUID.
@@ -81,7 +81,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     for key in ID_KEYS:
         value = F.coalesce(_text(obj, key), F.lit(""))
         checks.append(((value != "") & ~value.rlike(UUID_PATTERN), f"{key} is not a UUID"))
-    digits = F.nullif(F.regexp_extract(F.coalesce(_text(obj, "userAgent"), F.lit("")), SUBSCRIBERS_PATTERN, 1), F.lit(""))
+    ua = F.coalesce(_text(obj, "userAgent"), F.lit(""))
+    digits = F.when(may_contain(ua, " subscriber"), F.nullif(F.regexp_extract(ua, SUBSCRIBERS_PATTERN, 1), F.lit("")))
     count = digits.try_cast("bigint")
     checks.append((F.coalesce(count > MAX_STORED_MULT, F.lit(False)), "subscriber count exceeds 32 bits"))
     reason = F.lit(None).cast("string")
