@@ -57,19 +57,17 @@ def top_with_others(counts: DataFrame, n: int = 10, keys: tuple[str, ...] = ())
     if keys:
         w = Window.partitionBy(*keys).orderBy(*order)
         # The rank filter lets Spark cut each group to n rows before the shuffle.
-        ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        top = ranked.select(*keys, "value", "rank")
+        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(*keys, "value", "rank")
         joined = counts.join(top, [*keys, "value"], "left")
     else:
         top = counts.orderBy(*order).limit(n)
         top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("value", "rank")
-        joined = counts.join(F.broadcast(top), "value", "left")
+        top = F.broadcast(top)
+        joined = counts.join(top, "value", "left")
     bucket = F.coalesce(F.col("rank"), F.lit(n + 1)).cast("int").alias("rank")
-    folded = joined.groupBy(*keys, bucket).agg(
-        F.max(F.when(F.col("rank").isNotNull(), F.col("value"))).alias("value"),
-        F.sum("count").cast("bigint").alias("count"),
-    )
-    return folded.where((F.col("rank") <= n) | (F.col("count") > 0)).select(*keys, "rank", "value", "count")
+    folded = joined.groupBy(*keys, bucket).agg(F.sum("count").cast("bigint").alias("count"))
+    named = folded.join(top, [*keys, "rank"], "left")
+    return named.where((F.col("rank") <= n) | (F.col("count") > 0)).select(*keys, "rank", "value", "count")
 
 
 def outside_top(counts: DataFrame, n: int = 10) -> DataFrame:
