@@ -203,7 +203,8 @@ def referrer_domain(referrer: Column) -> Column:
     Userinfo and port are dropped; hosts of web schemes are lower-cased. NULL
     for relative, scheme-relative, hostless or unparseable referrers.
     """
-    r = null_to_blank(referrer)
+    # As URL parsing does: drop tabs and newlines, trim controls and spaces at both ends.
+    r = F.regexp_replace(F.regexp_replace(null_to_blank(referrer), "[\t\n\r]", ""), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
     pattern = "(?s)" + URL_PATTERN
     scheme = F.lower(F.regexp_extract(r, pattern, 1))
     host = F.regexp_extract(r, pattern, 2)
