@@ -5,9 +5,8 @@ one column, keeps the ten largest counts (ties by value, ascending) and adds a
 last row with a NULL value holding the total of every other non-NULL value,
 when that total is positive. NULL source values never count.
 
-The top list is taken with an ordered limit (no global sort), broadcast back
-as a table of at most ``n`` rows, and every count is folded into its rank or
-into the Others bucket by one partial aggregation.
+The top list is taken with an ordered limit (no global sort) and Others is
+the difference of two totals, so no step sorts or joins the full count table.
 """
 
 from __future__ import annotations
@@ -52,22 +51,30 @@ def top_with_others(counts: DataFrame, n: int = 10, keys: tuple[str, ...] = ())
 
     ``counts`` holds one row per non-NULL ``value``. With ``keys`` the list is
     built separately for every key group (for example per site).
+
+    The top rows come from an ordered limit (per group: a rank filter that Spark
+    applies before the shuffle, so each task ships at most ``n`` rows per
+    group). Others is the total of all counts minus the total of the top rows,
+    one aggregation over the counts and the negated top rows, so the full
+    count table is never joined or sorted.
     """
     order = [F.col("count").desc(), F.col("value").asc()]
     if keys:
         w = Window.partitionBy(*keys).orderBy(*order)
-        # The rank filter lets Spark cut each group to n rows before the shuffle.
-        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(*keys, "value", "rank")
-        joined = counts.join(top, [*keys, "value"], "left")
+        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     else:
-        top = counts.orderBy(*order).limit(n)
-        top = top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("value", "rank")
-        top = F.broadcast(top)
-        joined = counts.join(top, "value", "left")
-    bucket = F.coalesce(F.col("rank"), F.lit(n + 1)).cast("int").alias("rank")
-    folded = joined.groupBy(*keys, bucket).agg(F.sum("count").cast("bigint").alias("count"))
-    named = folded.join(top, [*keys, "rank"], "left")
-    return named.where((F.col("rank") <= n) | (F.col("count") > 0)).select(*keys, "rank", "value", "count")
+        top = counts.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    top = top.select(*keys, F.col("rank").cast("int").alias("rank"), "value", F.col("count").cast("bigint").alias("count"))
+    rest = counts.select(*keys, F.col("count").cast("bigint").alias("count")).unionByName(
+        top.select(*keys, (-F.col("count")).alias("count"))
+    )
+    others = (
+        rest.groupBy(*keys)
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > 0)
+        .select(*keys, F.lit(n + 1).cast("int").alias("rank"), F.lit(None).cast("string").alias("value"), "count")
+    )
+    return top.unionByName(others)
 
 
 def outside_top(counts: DataFrame, n: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,34 @@ def top_paths_batch(views: DataFrame, requests: DataFrame, n: int = 10) -> DataF
     return B.top_with_others(counts, n, keys=("request_id",))
 
 
+def _view_tables(selected: DataFrame) -> DataFrame:
+    """(table, rank, value, count) of the three view-count tables, from one pass over browser views."""
+    tables = [(name, column) for name, kind, column, measure, _ in TABLES if measure == "views"]
+    pairs = F.array(*[F.struct(F.lit(name).alias("table"), F.col(column).alias("value")) for name, column in tables])
+    browser = selected.where(F.col("type") == "browser").select(F.inline(pairs))
+    counts = browser.where(F.col("value").isNotNull()).groupBy("table", "value").agg(F.count(F.lit(1)).alias("count"))
+    return B.top_with_others(counts, keys=("table",))
+
+
+def _visitor_tables(selected: DataFrame) -> DataFrame:
+    """(table, rank, value, count) of the three agent tables, from one pass: one credit per type and visitor."""
+    kinds = {kind: name for name, kind, _, measure, _ in TABLES if measure == "visitors"}
+    table = F.lit(None).cast("string")
+    for kind, name in kinds.items():
+        table = F.when(F.col("type") == kind, F.lit(name)).otherwise(table)
+    per_visitor = (
+        selected.where(F.col("type").isin(*kinds))
+        .groupBy(table.alias("table"), "visitor")
+        .agg(F.min("agent").alias("value"), F.max("mult").alias("_mult"))
+    )
+    counts = (
+        per_visitor.where(F.col("value").isNotNull())
+        .groupBy("table", "value")
+        .agg(F.sum("_mult").cast("bigint").alias("count"))
+    )
+    return B.top_with_others(counts, keys=("table",))
+
+
 def dashboard(
     views: DataFrame,
     start: str | None,
@@ -148,28 +177,36 @@ def dashboard(
     """Every result table of one dashboard page.
 
     ``views`` carries the resolved ``visitor``. The date bounds and site list
-    come from the unfiltered table; everything else from the selection.
+    come from the unfiltered table; everything else from the selection, which
+    is persisted and returned under ``selection`` so the caller can
+    ``unpersist`` it once the page is built. The six breakdown tables come from
+    two passes: one counts browser views for paths, queries and referrers at
+    once, the other credits each visitor once per type for the agent tables.
     """
     s, e = resolve_range(start, end, today)
     chosen = filters or {}
-    selected = views.where(F.col("date").between(F.lit(s), F.lit(e)) & dimension_predicate(chosen)).select(
-        "date", "type", "visitor", "mult", *[d for d in B.DIMENSIONS if d != "type"]
+    # Every table reads this selection; it is computed once and kept (memory, then disk).
+    selected = (
+        views.where(F.col("date").between(F.lit(s), F.lit(e)) & dimension_predicate(chosen))
+        .select("date", "type", "visitor", "mult", *[d for d in B.DIMENSIONS if d != "type"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     daily = V.daily_visitors(selected)
     timeline = C.dense_timeline(daily, s, e, today)
-    bounds = C.date_bounds(views, today)
+    stored = views.select("date", "host")
+    bounds = C.date_bounds(stored, today)
     out = {
+        "selection": selected,
         "date_bounds": bounds,
-        "hosts": C.distinct_hosts(views),
+        "hosts": C.distinct_hosts(stored),
         "headline": V.headline(V.total_visitors(selected), V.average_daily(daily)),
         "timeline": C.scale_timeline(timeline),
         "years": C.year_ranges(bounds, s, e),
         "drill": C.drill_ranges(timeline, s, e),
     }
-    for name, kind, column, measure, link in TABLES:
-        typed = selected.where(F.col("type") == kind)
-        top = B.top_hits(typed, column) if measure == "views" else B.top_visitors(typed, column)
-        table = B.with_shares(top, drop_empty=True)
+    shared = B.with_shares(_view_tables(selected).unionByName(_visitor_tables(selected)), keys=("table",), drop_empty=True)
+    for name, _, _, _, link in TABLES:
+        table = shared.where(F.col("table") == name).drop("table")
         if link is not None:
             table = table.withColumn(
                 "link", F.when(F.col("value").isNotNull(), F.concat(F.lit(link), F.col("value")))
@@ -227,7 +264,8 @@ def dashboard_report(
 ) -> DataFrame:
     """The whole dashboard for one range and filter, as one long table of sections."""
     views = with_visitor(T.page_hits(spark, folder), T.confirmations(spark, folder))
-    return flatten(dashboard(views, start, end, filters, today))
+    report = dashboard(views, start, end, filters, today)
+    return flatten(report)
 
 
 def parse_dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
