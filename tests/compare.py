@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers that compare a Spark result with DuckDB DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from trafficlens.schema import TABLES
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "trafficlens", "plans", "sql")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 

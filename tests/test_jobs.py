@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force pandas versions and their laws."""
+"""Jobs without DuckDB SQL, checked against brute-force pandas versions and their laws."""
 
 import datetime as dt
 import os

@@ -8,7 +8,7 @@ whose own ``set_cookie`` was confirmed change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,44 +65,44 @@ def stitch_identities(hits: DataFrame, confirmations: DataFrame, ordered: bool =
     return with_visitor(hits, confirmations, ordered).withColumn("uniq", F.col("visitor")).drop("visitor")
 
 
-def first_per_event_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Keep the first row per non-empty ``event_id`` by ``order_cols``; rows without an id all stay.
+def _has_id() -> Column:
+    return F.coalesce(F.col("event_id"), F.lit("")) != ""
+
 
-    Ids compare case-insensitively. The winner is the minimum of a struct led
-    by the ordering columns, an aggregate that combines partially on the map
-    side, so an id resent a million times still ships one row per task. Rows
-    without an id skip the shuffle entirely.
+def _firsts(events: DataFrame, order_cols: list[str]) -> DataFrame:
+    """The first row per lower-cased event id by ``order_cols``, with the id as ``_id``.
+
+    The winner is the minimum of a struct led by the ordering columns, an
+    aggregate that combines partially on the map side, so an event resent a
+    million times still ships one row per task and id.
     """
     payload = [c for c in events.columns if c not in order_cols]
-    has_id = F.coalesce(F.col("event_id"), F.lit("")) != ""
-    first = (
-        events.where(has_id)
-        .groupBy(F.lower(F.col("event_id")).alias("_id"))
+    return (
+        events.groupBy(F.lower(F.col("event_id")).alias("_id"))
         .agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
-        .select(*[F.col("_first")[c].alias(c) for c in events.columns])
+        .select("_id", *[F.col("_first")[c].alias(c) for c in events.columns])
     )
-    return first.unionByName(events.where(~has_id))
 
 
-def drop_stored(events: DataFrame, stored_hits: DataFrame) -> DataFrame:
-    """Remove events whose id the fact table already holds.
+def first_per_event_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
+    """Keep the first row per non-empty ``event_id`` by ``order_cols``; rows without an id all stay.
 
-    The stored ids are first narrowed to those the batch carries (a semi-join
-    whose small side, the batch, can be broadcast at run time), and only that
-    remainder is anti-joined to the batch.
+    Ids compare case-insensitively; rows without an id skip the shuffle.
     """
-    has_id = F.coalesce(F.col("event_id"), F.lit("")) != ""
-    with_id = events.where(has_id).withColumn("_id", F.lower(F.col("event_id")))
-    batch_ids = with_id.select("_id").distinct()
-    seen = (
-        stored_hits.where(F.col("event_id").isNotNull())
-        .select(F.lower(F.col("event_id")).alias("_id"))
-        .join(batch_ids, "_id", "left_semi")
-    )
-    kept = with_id.join(seen, "_id", "left_anti").drop("_id")
-    return kept.unionByName(events.where(~has_id))
+    return _firsts(events.where(_has_id()), order_cols).drop("_id").unionByName(events.where(~_has_id()))
 
 
 def dedupe_events(events: DataFrame, stored_hits: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Events not yet stored: the first copy per event id wins, within the batch and against the store."""
-    return first_per_event_id(drop_stored(events, stored_hits), order_cols)
+    """Events not yet stored: the first copy per event id wins, within the batch and against the store.
+
+    Rows without an id are all kept. The store's ids are first narrowed to the
+    ids the batch carries (a semi-join whose small side, the batch's ids, can
+    be broadcast at run time, so the store's ids are scanned but not shuffled),
+    and only that remainder is anti-joined to the batch. The batch's ids come
+    from the same aggregate as its first rows, so the batch is read once.
+    """
+    firsts = _firsts(events.where(_has_id()), order_cols)
+    stored = stored_hits.where(F.col("event_id").isNotNull()).select(F.lower(F.col("event_id")).alias("_id"))
+    seen = stored.join(firsts.select("_id"), "_id", "left_semi")
+    kept = firsts.join(seen, "_id", "left_anti").drop("_id")
+    return kept.unionByName(events.where(~_has_id()))
