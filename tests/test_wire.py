@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators.enrich import with_time_split
+from trafficlens.plans import ingest
 from trafficlens.sources import tables as T
 from trafficlens.sources import wire
 
@@ -139,3 +140,16 @@ def test_export_reads_back_as_the_same_events(spark, sf001):
         "second_visit",
     )
     assert back.exceptAll(original).isEmpty() and original.exceptAll(back).isEmpty()
+
+
+def test_quarantine_rerun_adds_nothing(spark, sf001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    first = ingest.quarantine_rejected_lines(spark, sf001, folder).count()
+    assert ingest.quarantine_rejected_lines(spark, sf001, folder).count() == first > 0
+
+
+def test_strict_mode_fails_before_writing(spark, sf001):
+    folder = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "q")
+    with pytest.raises(ValueError):
+        ingest.quarantine_rejected_lines(spark, sf001, folder, strict=True)
+    assert not os.path.exists(folder)

@@ -14,6 +14,7 @@ from trafficlens.functions.requests import feed_type
 from trafficlens.functions.text import utc_date
 from trafficlens.operators import enrich as E
 from trafficlens.operators.identity import dedupe_events
+from trafficlens.session import scratch_path
 from trafficlens.sources import tables as T
 from trafficlens.sources import wire
 
@@ -43,13 +44,11 @@ def quarantine_rejected_lines(
     With ``strict=True`` any invalid line raises before anything is written.
     ``quarantine`` defaults to a fresh folder under the session's checkpoint folder.
     """
-    from trafficlens.session import scratch_path
-
     rejected = wire.rejected_lines(T.ingest_lines(spark, folder))
     if strict and not rejected.isEmpty():
         raise ValueError("invalid wire lines in strict mode; nothing was written")
     target = quarantine or scratch_path(spark, "quarantine")
-    rejected.write.mode("append").parquet(target)
+    wire.append_quarantine(spark, rejected, target)
     return spark.read.parquet(target)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.agents import SUBSCRIBERS_PATTERN, may_contain
 from trafficlens.schema import EVENT_FIELDS, WIRE_KEYS
+from trafficlens.sources.store import has_table
 
 # Hyphenated 8-4-4-4-12 hexadecimal UUID.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
@@ -143,3 +144,12 @@ def write_events(events: DataFrame, path: str) -> None:
 def arrival_seq(received_at: Column, line_no: Column) -> Column:
     """Arrival order of a delivered line as one number: receipt time in microseconds, then position."""
     return F.unix_micros(received_at) * 1000 + line_no
+
+
+def append_quarantine(spark, rejected: DataFrame, path: str) -> None:
+    """Append rejected lines to the quarantine table at ``path``, skipping lines it already holds."""
+    fresh = rejected
+    if has_table(spark, path):
+        held = spark.read.parquet(path).select("delivery_id", "line_no")
+        fresh = rejected.join(held, ["delivery_id", "line_no"], "left_anti")
+    fresh.write.mode("append").parquet(path)
