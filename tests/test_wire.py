@@ -153,3 +153,12 @@ def test_strict_mode_fails_before_writing(spark, sf001):
     with pytest.raises(ValueError):
         ingest.quarantine_rejected_lines(spark, sf001, folder, strict=True)
     assert not os.path.exists(folder)
+
+
+def test_blank_to_null_is_idempotent(spark, sf001):
+    from trafficlens.operators.enrich import blank_to_null_columns
+
+    once = ingest.blank_to_null_events(spark, sf001)
+    twice = blank_to_null_columns(once)
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+    assert "ts" not in once.columns

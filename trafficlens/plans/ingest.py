@@ -60,8 +60,8 @@ def event_time_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def blank_to_null_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded events with empty text fields stored as NULL."""
-    return E.blank_to_null_columns(read_event_lines(spark, folder))
+    """Decoded events (without their timestamp) with empty text fields stored as NULL."""
+    return E.blank_to_null_columns(read_event_lines(spark, folder)).drop("ts")
 
 
 def feed_content_type(spark: SparkSession, folder: str) -> DataFrame:
