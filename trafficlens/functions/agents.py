@@ -72,19 +72,34 @@ def _non_ascii(text: Column) -> Column:
     return text.rlike(r"[^\x00-\x7F]")
 
 
-def may_contain(text: Column, *fragments: str) -> Column:
-    """False only when a case-insensitive pattern built on ``fragments`` cannot match.
+class Probe:
+    """Cheap facts about one text, computed once and shared by the rules' pre-filters."""
 
-    On ASCII text, Unicode case folding equals ASCII case folding, so a plain
-    substring search on the lower-cased text decides it; text with other
-    characters always goes on to the full pattern. The substring searches are
-    far cheaper than a case-insensitive alternation tried at every position.
-    """
-    lowered = F.lower(text)
-    found = F.lit(False)
-    for fragment in fragments:
-        found = found | lowered.contains(fragment.lower())
-    return _non_ascii(text) | found
+    def __init__(self, lowered: Column, non_ascii: Column):
+        self.lowered = lowered
+        self.non_ascii = non_ascii
+
+    @classmethod
+    def of(cls, text: Column) -> "Probe":
+        return cls(F.lower(text), _non_ascii(text))
+
+    def may_contain(self, *fragments: str) -> Column:
+        """False only when a case-insensitive pattern built on ``fragments`` cannot match.
+
+        On ASCII text, Unicode case folding equals ASCII case folding, so a
+        plain substring search on the lower-cased text decides it; text with
+        other characters always goes on to the full pattern. The substring
+        searches are far cheaper than a case-insensitive alternation tried at
+        every position.
+        """
+        found = F.lit(False)
+        for fragment in fragments:
+            found = found | self.lowered.contains(fragment.lower())
+        return self.non_ascii | found
+
+
+def may_contain(text: Column, *fragments: str) -> Column:
+    return Probe.of(text).may_contain(*fragments)
 
 
 def dequote(ua: Column) -> Column:
@@ -93,86 +108,98 @@ def dequote(ua: Column) -> Column:
     return F.when(quoted, F.substring(ua, F.lit(2), F.length(ua) - 2)).otherwise(ua)
 
 
-def _rule(value: Column) -> Column:
-    return blank_to_null(unicode_trim(value))
+def _bind(value: Column, keep) -> Column:
+    """``value`` when ``keep(value)`` holds, else NULL, with ``value`` evaluated only once."""
+    return F.get(F.filter(F.array(value), keep), 0)
+
+
+def _rule(value: Column, keep=None) -> Column:
+    """A rule's result: the capture (if ``keep`` accepts it), trimmed; NULL when empty."""
+    kept = value if keep is None else _bind(value, keep)
+    return _bind(unicode_trim(kept), lambda v: v != "")
 
 
-def agent_candidates(user_agent: Column, unquoted: Column | None = None) -> list[Column]:
+def agent_candidates(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> list[Column]:
     """The fourteen rule results, each NULL when the rule does not apply.
 
-    ``unquoted`` may pass the user agent already stripped of its quotes.
+    ``unquoted`` may pass the user agent already stripped of its quotes and
+    ``probe`` its pre-computed facts (quotes change no substring the rules
+    look for, so a probe of the raw user agent serves).
     """
     s = dequote(user_agent) if unquoted is None else unquoted
+    may_contain = (probe or Probe.of(s)).may_contain
     first = F.regexp_extract(s, AGENT_MOZILLA_FIRST, 1)
     safari = F.regexp_extract(s, AGENT_MOZILLA_SAFARI, 1)
     slash = F.regexp_extract(s, AGENT_BEFORE_SLASH, 1)
-    has_bot = may_contain(s, "bot")
+    has_bot = may_contain("bot")
     return [
-        _rule(F.when(may_contain(s, *SPECIAL_AGENTS), F.regexp_extract(s, AGENT_SPECIAL, 0))),
+        _rule(F.when(may_contain(*SPECIAL_AGENTS), F.regexp_extract(s, AGENT_SPECIAL, 0))),
         _rule(F.regexp_extract(s, AGENT_UUID_PREFIX, 1)),
-        _rule(F.when(may_contain(s, "compatible; "), F.regexp_extract(s, AGENT_COMPATIBLE, 1))),
+        _rule(F.when(may_contain("compatible; "), F.regexp_extract(s, AGENT_COMPATIBLE, 1))),
         _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_BEFORE, 0))),
         _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_WORD, 0))),
-        F.when(may_contain(s, "trident/") & s.rlike(AGENT_TRIDENT), F.lit("Trident")),
-        _rule(F.when(~first.isin(*MOZILLA_CHAIN_WORDS), first)),
-        _rule(F.when(F.lower(safari) != "version", safari)),
+        F.when(may_contain("trident/") & s.rlike(AGENT_TRIDENT), F.lit("Trident")),
+        _rule(first, lambda v: ~v.isin(*MOZILLA_CHAIN_WORDS)),
+        _rule(safari, lambda v: F.lower(v) != "version"),
         _rule(F.regexp_extract(s, AGENT_MOZILLA_LAST, 1)),
         _rule(F.regexp_extract(s, AGENT_FEED_ID_NAME, 1)),
         _rule(F.regexp_extract(s, AGENT_BEFORE_DASH, 1)),
         _rule(F.regexp_extract(s, AGENT_BEFORE_VERSION, 1)),
-        _rule(F.when(~F.lower(slash).startswith("mozilla"), slash)),
+        _rule(slash, lambda v: ~F.lower(v).startswith("mozilla")),
         _rule(F.regexp_extract(s, AGENT_SINGLE_NAME, 0)),
     ]
 
 
-def agent_with_rule(user_agent: Column, unquoted: Column | None = None) -> Column:
+def agent_with_rule(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> Column:
     """Struct of (agent, rule): the client product and the number (1 to 14) of the rule that named it.
 
     Each rule is evaluated at most once; both fields are NULL when no rule applies.
     """
     tagged = [
         F.when(c.isNotNull(), F.struct(c.alias("agent"), F.lit(i).alias("rule")))
-        for i, c in enumerate(agent_candidates(user_agent, unquoted), start=1)
+        for i, c in enumerate(agent_candidates(user_agent, unquoted, probe), start=1)
     ]
     none = F.struct(F.lit(None).cast("string").alias("agent"), F.lit(None).cast("int").alias("rule"))
     return F.when(null_to_blank(user_agent) != "", F.coalesce(*tagged, none)).otherwise(none)
 
 
-def agent(user_agent: Column, unquoted: Column | None = None) -> Column:
+def agent(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> Column:
     """Client product name by the ordered rules; NULL for an empty user agent or no match."""
-    return F.when(null_to_blank(user_agent) != "", F.coalesce(*agent_candidates(user_agent, unquoted)))
+    return F.when(null_to_blank(user_agent) != "", F.coalesce(*agent_candidates(user_agent, unquoted, probe)))
 
 
-def client_type(user_agent: Column, agent_name: Column) -> Column:
+def client_type(user_agent: Column, agent_name: Column, probe: Probe | None = None) -> Column:
     """``feed``, ``browser`` or ``bot`` from the raw user agent and the agent name."""
     ua = null_to_blank(user_agent)
+    may_contain = (probe or Probe.of(ua)).may_contain
     return (
-        F.when(may_contain(ua, "rss") & ua.rlike(FEED_PATTERN), F.lit("feed"))
+        F.when(may_contain("rss") & ua.rlike(FEED_PATTERN), F.lit("feed"))
         .when(F.coalesce(agent_name.isin(*BROWSER_AGENTS), F.lit(False)), F.lit("browser"))
-        .when(may_contain(ua, *BOT_FRAGMENTS) & ua.rlike(BOT_PATTERN), F.lit("bot"))
+        .when(may_contain(*BOT_FRAGMENTS) & ua.rlike(BOT_PATTERN), F.lit("bot"))
         .when(ua.startswith("Mozilla/"), F.lit("browser"))
         .otherwise(F.lit("bot"))
     )
 
 
-def operating_system(user_agent: Column) -> Column:
+def operating_system(user_agent: Column, probe: Probe | None = None) -> Column:
     """First operating system whose name fragments occur in the raw user agent; NULL otherwise."""
     ua = null_to_blank(user_agent)
+    may_contain = (probe or Probe.of(ua)).may_contain
     expr = None
     for name, pattern, fragments in OS_PATTERNS:
-        test = may_contain(ua, *fragments) & ua.rlike(pattern)
+        test = may_contain(*fragments) & ua.rlike(pattern)
         expr = F.when(test, F.lit(name)) if expr is None else expr.when(test, F.lit(name))
     return expr
 
 
-def subscriber_count(user_agent: Column) -> Column:
+def subscriber_count(user_agent: Column, probe: Probe | None = None) -> Column:
     """Readers a request stands for: the number before `` subscriber``; 1 when absent or beyond 64 bits."""
     ua = null_to_blank(user_agent)
-    digits = F.when(may_contain(ua, " subscriber"), extract(ua, SUBSCRIBERS_PATTERN, 1))
+    digits = F.when((probe or Probe.of(ua)).may_contain(" subscriber"), extract(ua, SUBSCRIBERS_PATTERN, 1))
     return F.coalesce(digits.try_cast("bigint"), F.lit(1).cast("bigint"))
 
 
-def fingerprint(ip: Column, user_agent: Column, agent_name: Column) -> Column:
+def fingerprint(ip: Column, user_agent: Column, agent_name: Column, probe: Probe | None = None) -> Column:
     """Visitor id for a request without a cookie.
 
     A feed id in the user agent gives one visitor per aggregator and feed; an
@@ -181,7 +208,7 @@ def fingerprint(ip: Column, user_agent: Column, agent_name: Column) -> Column:
     """
     ua = null_to_blank(user_agent)
     name = null_to_blank(agent_name)
-    feed_id = F.when(may_contain(ua, "feed-id"), extract(ua, FEED_ID_PATTERN, 1))
+    feed_id = F.when((probe or Probe.of(ua)).may_contain("feed-id"), extract(ua, FEED_ID_PATTERN, 1))
     has_both = (ua != "") & (name != "")
     return (
         F.when(has_both & feed_id.isNotNull(), hash_id(F.concat_ws("/", name, feed_id)))
