@@ -19,7 +19,6 @@ from trafficlens.operators.breakdowns import top_with_others
 from trafficlens.operators.identity import dedupe_events, with_visitor
 from trafficlens.operators.visitors import weighted_visitors
 from trafficlens.sources import store as S
-from trafficlens.sources import tables as T
 from trafficlens.sources import wire
 from trafficlens.streaming.sources import read_stream
 
