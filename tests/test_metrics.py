@@ -58,8 +58,9 @@ def confirmations(spark, rows):
     ],
 )
 def test_stitching(spark, stored, confirmed, ordered, expected):
-    out = with_visitor(hits(spark, stored), confirmations(spark, confirmed), ordered=ordered)
-    assert [r["visitor"] for r in out.orderBy("seq").collect()] == expected
+    for split in (True, False):
+        out = with_visitor(hits(spark, stored), confirmations(spark, confirmed), ordered=ordered, split_null_keys=split)
+        assert [r["visitor"] for r in out.orderBy("seq").collect()] == expected
 
 
 def test_stitching_keeps_rows_and_is_idempotent(spark, sf001):

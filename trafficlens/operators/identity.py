@@ -35,16 +35,21 @@ def with_visitor(
     confirmed-cookie table is joined by shuffle; adaptive execution turns it
     into a broadcast only when its measured size is below the threshold.
     A streaming micro-batch passes ``split_null_keys=False`` and joins all
-    rows at once, since a stream cannot be read twice.
+    rows at once, since a stream cannot be read twice; there rows without a
+    cookie join on a per-row key that matches nothing.
     """
     cookies = confirmed_cookies(confirmations)
     if not split_null_keys:
-        joined = hits.join(cookies, hits["set_cookie"] == cookies["cookie"], "left")
-        matched = F.col("_confirmed_seq").isNotNull()
+        # Rows without a cookie get a key of their own that matches nothing, so
+        # they spread over the shuffle instead of meeting in one partition.
+        key = F.coalesce(F.col("set_cookie"), F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
+        keyed = hits.withColumn("_join_key", key)
+        joined = keyed.join(cookies, keyed["_join_key"] == cookies["cookie"], "left")
+        matched = F.col("_confirmed_seq").isNotNull() & F.col("set_cookie").isNotNull()
         if ordered:
             matched = matched & (F.col("_confirmed_seq") >= F.col("seq"))
         return joined.select(
-            *[hits[c] for c in hits.columns],
+            *[keyed[c] for c in hits.columns],
             F.when(matched, F.col("set_cookie")).otherwise(F.col("uniq")).alias("visitor"),
         )
     offered = hits.where(F.col("set_cookie").isNotNull())
