@@ -22,6 +22,7 @@ from trafficlens.operators import visitors as V
 from trafficlens.operators.filters import dimension_predicate, resolve_range
 from trafficlens.operators.identity import with_visitor
 from trafficlens.functions.text import utc_date
+from trafficlens.session import scratch_path
 from trafficlens.sources import tables as T
 
 # Query-string keys that name a date bound.
@@ -262,10 +263,19 @@ def dashboard_report(
     filters: dict | None = None,
     today: dt.date = EXAMPLE_TODAY,
 ) -> DataFrame:
-    """The whole dashboard for one range and filter, as one long table of sections."""
+    """The whole dashboard for one range and filter, as one long table of sections.
+
+    The page (a few hundred rows) is computed once and written under the
+    shared checkpoint folder, after which the persisted selection is released.
+    """
     views = with_visitor(T.page_hits(spark, folder), T.confirmations(spark, folder))
     report = dashboard(views, start, end, filters, today)
-    return flatten(report)
+    target = scratch_path(spark, "dashboard-page")
+    try:
+        flatten(report).repartition(1).write.parquet(target)
+    finally:
+        report["selection"].unpersist()
+    return spark.read.parquet(target)
 
 
 def parse_dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
