@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import blank_to_null, extract, hash_id, null_to_blank, unicode_trim
+from trafficlens.functions.text import blank_to_null, hash_id, null_to_blank, unicode_trim
 
 FLAGS = "(?iUd)"
 
@@ -195,7 +195,7 @@ def operating_system(user_agent: Column, probe: Probe | None = None) -> Column:
 def subscriber_count(user_agent: Column, probe: Probe | None = None) -> Column:
     """Readers a request stands for: the number before `` subscriber``; 1 when absent or beyond 64 bits."""
     ua = null_to_blank(user_agent)
-    digits = F.when((probe or Probe.of(ua)).may_contain(" subscriber"), extract(ua, SUBSCRIBERS_PATTERN, 1))
+    digits = F.when((probe or Probe.of(ua)).may_contain(" subscriber"), F.regexp_extract(ua, SUBSCRIBERS_PATTERN, 1))
     return F.coalesce(digits.try_cast("bigint"), F.lit(1).cast("bigint"))
 
 
@@ -208,7 +208,8 @@ def fingerprint(ip: Column, user_agent: Column, agent_name: Column, probe: Probe
     """
     ua = null_to_blank(user_agent)
     name = null_to_blank(agent_name)
-    feed_id = F.when((probe or Probe.of(ua)).may_contain("feed-id"), extract(ua, FEED_ID_PATTERN, 1))
+    found = F.when((probe or Probe.of(ua)).may_contain("feed-id"), F.regexp_extract(ua, FEED_ID_PATTERN, 1))
+    feed_id = _bind(found, lambda v: v != "")
     has_both = (ua != "") & (name != "")
     return (
         F.when(has_both & feed_id.isNotNull(), hash_id(F.concat_ws("/", name, feed_id)))

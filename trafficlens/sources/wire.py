@@ -83,7 +83,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         value = F.coalesce(_text(obj, key), F.lit(""))
         checks.append(((value != "") & ~value.rlike(UUID_PATTERN), f"{key} is not a UUID"))
     ua = F.coalesce(_text(obj, "userAgent"), F.lit(""))
-    digits = F.when(may_contain(ua, " subscriber"), F.nullif(F.regexp_extract(ua, SUBSCRIBERS_PATTERN, 1), F.lit("")))
+    digits = F.when(may_contain(ua, " subscriber"), F.regexp_extract(ua, SUBSCRIBERS_PATTERN, 1))
     count = digits.try_cast("bigint")
     checks.append((F.coalesce(count > MAX_STORED_MULT, F.lit(False)), "subscriber count exceeds 32 bits"))
     reason = F.lit(None).cast("string")
