@@ -7,6 +7,8 @@ import re
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trafficlens.operators.enrich import with_time_split
@@ -162,3 +164,34 @@ def test_blank_to_null_is_idempotent(spark, sf001):
     twice = blank_to_null_columns(once)
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
     assert "ts" not in once.columns
+
+
+# Made-up wire lines built from random fields, including wrong types and junk.
+_json_scalar = st.one_of(
+    st.text(max_size=8), st.integers(-5, 5_000_000_000), st.booleans(), st.none(), st.floats(allow_nan=False, allow_infinity=False)
+)
+_value = st.one_of(
+    st.just("0a1b2c3d-0000-4000-8000-0123456789AB"),
+    st.just("2024-01-01T23:30:00.9-02:00"),
+    st.just("2024-02-30T00:00:00Z"),
+    st.just("3000000000 subscribers"),
+    st.just("12 Subscribers"),
+    _json_scalar,
+)
+_keys = st.sampled_from(TEXT_KEYS + ["timestamp", "secondVisit", "other"])
+_line = st.builds(
+    lambda obj, tail, spaces: (" " * spaces) + json.dumps(obj) + tail,
+    st.dictionaries(_keys, _value, max_size=5),
+    st.sampled_from(["", " tail", "\r", "}", "{"]),
+    st.integers(0, 1),
+) | st.sampled_from(["{oops", "[]", "null", '"x"', "{} {}", "{\"path\":\"a\"", ""])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(bodies=st.lists(_line, min_size=1, max_size=40))
+def test_validation_agrees_on_generated_lines(spark, bodies):
+    rows = [(1, i, dt.datetime(2025, 4, 1), b) for i, b in enumerate(bodies)]
+    lines = spark.createDataFrame(rows, "delivery_id bigint, line_no int, received_at timestamp, body string")
+    got = {r["line_no"]: r["is_valid"] for r in wire.validate_lines(lines).collect()}
+    expected = {i: v for i, b in enumerate(bodies) if (v := python_check(b)) is not None}
+    assert got == expected, [(bodies[i], got.get(i), expected.get(i)) for i in expected if got.get(i) != expected[i]]
