@@ -100,14 +100,23 @@ def first_per_event_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
 def dedupe_events(events: DataFrame, stored_hits: DataFrame, order_cols: list[str]) -> DataFrame:
     """Events not yet stored: the first copy per event id wins, within the batch and against the store.
 
-    Rows without an id are all kept. The store's ids are first narrowed to the
-    ids the batch carries (a semi-join whose small side, the batch's ids, can
-    be broadcast at run time, so the store's ids are scanned but not shuffled),
-    and only that remainder is anti-joined to the batch. The batch's ids come
-    from the same aggregate as its first rows, so the batch is read once.
+    ``order_cols`` give the arrival order and must identify a row (for wire
+    lines: receipt time, delivery and position). Rows without an id are all
+    kept: each gets a key of its own built from its order columns, which
+    matches no stored id, so every row goes through one aggregation and the
+    batch is read once. The store's ids are first narrowed to the keys the
+    batch carries (a semi-join whose small side can be broadcast at run time,
+    so the store's ids are scanned but not shuffled), and only that remainder
+    is anti-joined to the batch.
     """
-    firsts = _firsts(events.where(_has_id()), order_cols)
+    payload = [c for c in events.columns if c not in order_cols]
+    own_key = F.concat(F.lit("\u0000"), F.to_json(F.struct(*order_cols)))
+    key = F.when(_has_id(), F.lower(F.col("event_id"))).otherwise(own_key)
+    firsts = (
+        events.groupBy(key.alias("_id"))
+        .agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
+        .select("_id", *[F.col("_first")[c].alias(c) for c in events.columns])
+    )
     stored = stored_hits.where(F.col("event_id").isNotNull()).select(F.lower(F.col("event_id")).alias("_id"))
     seen = stored.join(firsts.select("_id"), "_id", "left_semi")
-    kept = firsts.join(seen, "_id", "left_anti").drop("_id")
-    return kept.unionByName(events.where(~_has_id()))
+    return firsts.join(seen, "_id", "left_anti").drop("_id")
