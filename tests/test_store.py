@@ -44,3 +44,22 @@ def test_loading_twice_adds_no_event_with_an_id(spark, sf001):
     first = loading.load_access_log_hits(spark, sf001, store).where(F.col("event_id").isNotNull()).count()
     again = loading.load_access_log_hits(spark, sf001, store).where(F.col("event_id").isNotNull()).count()
     assert again == first
+
+
+def test_replay_window_reads_only_the_batch_days(spark, sf001):
+    from trafficlens.operators.identity import dedupe_events
+
+    store = tempfile.mkdtemp(prefix="store-")
+    hits = T.page_hits(spark, sf001).where(F.col("event_id").isNotNull())
+    S.append_hits(hits, store)
+    stored = S.read_hits(spark, store)
+    day = hits.select(F.min("date")).first()[0]
+    replays = hits.where(F.col("date") == F.lit(day)).select("event_id", "seq", "date")
+    fresh = spark.createDataFrame([("new-1", 1, day)], "event_id string, seq long, date date")
+    batch = replays.unionByName(fresh)
+    windowed = dedupe_events(batch, stored, ["seq"], date_col="date")
+    assert [r["event_id"] for r in windowed.collect()] == ["new-1"]
+    full = dedupe_events(batch, stored, ["seq"])
+    assert [r["event_id"] for r in full.collect()] == ["new-1"]
+    plan = windowed._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [(date" in plan

@@ -97,7 +97,9 @@ def first_per_event_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
     return _firsts(events.where(_has_id()), order_cols).drop("_id").unionByName(events.where(~_has_id()))
 
 
-def dedupe_events(events: DataFrame, stored_hits: DataFrame, order_cols: list[str]) -> DataFrame:
+def dedupe_events(
+    events: DataFrame, stored_hits: DataFrame, order_cols: list[str], date_col: str | None = None
+) -> DataFrame:
     """Events not yet stored: the first copy per event id wins, within the batch and against the store.
 
     ``order_cols`` give the arrival order and must identify a row (for wire
@@ -108,6 +110,12 @@ def dedupe_events(events: DataFrame, stored_hits: DataFrame, order_cols: list[st
     batch carries (a semi-join whose small side can be broadcast at run time,
     so the store's ids are scanned but not shuffled), and only that remainder
     is anti-joined to the batch.
+
+    With ``date_col`` (the events' UTC day) only the stored days the batch
+    touches are read: a semi-join on the store's partition column, which
+    dynamic partition pruning turns into a partition filter. This is exact
+    when a replay keeps its event timestamp, as the tracker's resends do; an
+    event without a timestamp is dated on arrival and may then be stored twice.
     """
     payload = [c for c in events.columns if c not in order_cols]
     own_key = F.concat(F.lit("\u0000"), F.to_json(F.struct(*order_cols)))
@@ -117,6 +125,9 @@ def dedupe_events(events: DataFrame, stored_hits: DataFrame, order_cols: list[st
         .agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
         .select("_id", *[F.col("_first")[c].alias(c) for c in events.columns])
     )
+    if date_col is not None:
+        days = events.select(F.col(date_col).alias("date")).distinct()
+        stored_hits = stored_hits.join(days, "date", "left_semi")
     stored = stored_hits.where(F.col("event_id").isNotNull()).select(F.lower(F.col("event_id")).alias("_id"))
     seen = stored.join(firsts.select("_id"), "_id", "left_semi")
     return firsts.join(seen, "_id", "left_anti").drop("_id")
