@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.text import utc_date
 from trafficlens.operators import capture as CAP
 from trafficlens.operators import enrich as E
 from trafficlens.operators.identity import dedupe_events, with_visitor
@@ -42,16 +43,24 @@ def load_hits(
     folder: str,
     store: str,
     order_cols: list[str],
+    replay_window: bool = False,
 ) -> DataFrame:
     """Append enriched, de-duplicated ``events`` and their ``confirmations`` to ``store``.
 
     ``events`` carry the wire fields, ``seq`` and either ``ts`` or a ``date``
     and ``time``. Replays are dropped against the deployment's fact table in
-    ``folder`` and everything already in ``store``. Returns the store's hits
-    with each row's resolved ``visitor``.
+    ``folder`` and everything already in ``store``; with ``replay_window``
+    only the stored days the batch's events fall on are read (exact when a
+    replay keeps its timestamp). Returns the store's hits with each row's
+    resolved ``visitor``.
     """
     existing = _stored_hits(spark, folder, store)
-    fresh = dedupe_events(events, existing, order_cols)
+    if replay_window:
+        instant = F.coalesce(F.col("ts"), F.col("received_at")) if "received_at" in events.columns else F.col("ts")
+        dated = events.withColumn("_day", utc_date(instant))
+        fresh = dedupe_events(dated, existing, order_cols, date_col="_day").drop("_day")
+    else:
+        fresh = dedupe_events(events, existing, order_cols)
     hits = E.to_hits(fresh, now_col="received_at" if "received_at" in events.columns else None)
     S.append_confirmations(confirmations, store)
     S.append_hits(hits, store)
