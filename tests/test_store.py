@@ -63,3 +63,9 @@ def test_replay_window_reads_only_the_batch_days(spark, sf001):
     assert [r["event_id"] for r in full.collect()] == ["new-1"]
     plan = windowed._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [(date" in plan
+
+
+def test_load_with_replay_window_matches_full_replay_protection(spark, sf001):
+    full = loading.ingest_event_lines(spark, sf001, tempfile.mkdtemp(prefix="load-"))
+    windowed = loading.ingest_event_lines(spark, sf001, tempfile.mkdtemp(prefix="load-"), replay_window=True)
+    assert full.exceptAll(windowed).isEmpty() and windowed.exceptAll(full).isEmpty()

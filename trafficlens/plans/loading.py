@@ -67,7 +67,9 @@ def load_hits(
     return with_visitor(S.read_hits(spark, store), _stored_confirmations(spark, folder, store))
 
 
-def load_access_log_hits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def load_access_log_hits(
+    spark: SparkSession, folder: str, store: str | None = None, replay_window: bool = False
+) -> DataFrame:
     """Whole batch job: the proxy log becomes enriched, de-duplicated hits and confirmations in a store.
 
     ``store`` defaults to a fresh folder under the session's checkpoint folder.
@@ -75,10 +77,12 @@ def load_access_log_hits(spark: SparkSession, folder: str, store: str | None = N
     target = store or scratch_path(spark, "store")
     events = CAP.capture_events(T.access_log(spark, folder))
     confirmations = CAP.confirmations_from_events(events)
-    return load_hits(spark, events, confirmations, folder, target, ["seq"])
+    return load_hits(spark, events, confirmations, folder, target, ["seq"], replay_window)
 
 
-def ingest_event_lines(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def ingest_event_lines(
+    spark: SparkSession, folder: str, store: str | None = None, replay_window: bool = False
+) -> DataFrame:
     """Whole ingest job: wire lines validated, enriched, de-duplicated and appended to a store.
 
     Invalid lines are left out (see ``quarantine_rejected_lines``). A line's
@@ -91,7 +95,7 @@ def ingest_event_lines(spark: SparkSession, folder: str, store: str | None = Non
     confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
         F.col("uniq").alias("cookie"), "seq"
     )
-    return load_hits(spark, events, confirmations, folder, target, ARRIVAL_ORDER)
+    return load_hits(spark, events, confirmations, folder, target, ARRIVAL_ORDER, replay_window)
 
 
 def materialize_stitched_hits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
