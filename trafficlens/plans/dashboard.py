@@ -174,11 +174,13 @@ def dashboard(
     end: str | None,
     filters: dict | None,
     today: dt.date,
+    stored: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Every result table of one dashboard page.
 
     ``views`` carries the resolved ``visitor``. The date bounds and site list
-    come from the unfiltered table; everything else from the selection, which
+    come from the unfiltered table (``stored``, the fact table without visitor
+    resolution, when given); everything else from the selection, which
     is persisted and returned under ``selection`` so the caller can
     ``unpersist`` it once the page is built. The six breakdown tables come from
     two passes: one counts browser views for paths, queries and referrers at
@@ -194,7 +196,7 @@ def dashboard(
     )
     daily = V.daily_visitors(selected)
     timeline = C.dense_timeline(daily, s, e, today)
-    stored = views.select("date", "host")
+    stored = (views if stored is None else stored).select("date", "host")
     bounds = C.date_bounds(stored, today)
     out = {
         "selection": selected,
@@ -268,8 +270,9 @@ def dashboard_report(
     The page (a few hundred rows) is computed once and written under the
     shared checkpoint folder, after which the persisted selection is released.
     """
-    views = with_visitor(T.page_hits(spark, folder), T.confirmations(spark, folder))
-    report = dashboard(views, start, end, filters, today)
+    hits = T.page_hits(spark, folder)
+    views = with_visitor(hits, T.confirmations(spark, folder))
+    report = dashboard(views, start, end, filters, today, stored=hits)
     target = scratch_path(spark, "dashboard-page")
     try:
         flatten(report).repartition(1).write.parquet(target)
