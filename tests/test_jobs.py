@@ -185,3 +185,41 @@ def test_capture_rate_laws(spark, folder):
     assert (rate["captured"] <= rate["loggable"]).all() and (rate["loggable"] <= rate["requests"]).all()
     assert rate["requests"].sum() == len(table(folder, "access_log"))
     assert rate["captured"].sum() == requests.capture_events(spark, folder).count()
+
+
+def test_dashboard_sections_agree_with_the_single_jobs(spark, sf001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from trafficlens.operators import breakdowns as B
+
+    start, end, today = dt.date(2024, 12, 15), dt.date(2025, 3, 31), dt.date(2025, 3, 15)
+    views = reports.visits(spark, sf001)
+    page = dashboard.dashboard(views, start.isoformat(), end.isoformat(), None, today, stored=T.page_hits(spark, sf001))
+    try:
+        timeline = page["timeline"].select("type", "date", "visitors")
+        single = reports.dense_timeline(spark, sf001, start, end, today).select("type", "date", "visitors")
+        assert timeline.exceptAll(single).isEmpty() and single.exceptAll(timeline).isEmpty()
+        in_range = views.where(F.col("date").between(F.lit(start), F.lit(end)))
+        paths = B.with_shares(B.top_hits(in_range.where(F.col("type") == "browser"), "path"), drop_empty=True)
+        got = page["top_paths"].select("rank", "value", "count", "label")
+        want = paths.select("rank", "value", "count", "label")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+        readers = B.top_visitors(in_range.where(F.col("type") == "feed"), "agent")
+        got = page["top_feed_readers"].select("rank", "value", "count")
+        want = readers.where(F.col("count") > 0).select("rank", "value", "count")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    finally:
+        page["selection"].unpersist()
+
+
+def test_a_type_filter_leaves_only_its_own_tables(spark, sf001):
+    views = reports.visits(spark, sf001)
+    page = dashboard.dashboard(views, "2023-01-01", "2025-12-31", {"type": "feed"}, dt.date(2025, 6, 30))
+    try:
+        sizes = {name: page[name].count() for name, *_ in dashboard.TABLES}
+        assert sizes["top_feed_readers"] > 0
+        assert all(n == 0 for name, n in sizes.items() if name != "top_feed_readers")
+    finally:
+        page["selection"].unpersist()
