@@ -86,9 +86,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     digits = F.when(may_contain(ua, " subscriber"), F.regexp_extract(ua, SUBSCRIBERS_PATTERN, 1))
     count = digits.try_cast("bigint")
     checks.append((F.coalesce(count > MAX_STORED_MULT, F.lit(False)), "subscriber count exceeds 32 bits"))
-    reason = F.lit(None).cast("string")
-    for failed, why in reversed(checks):
-        reason = F.when(F.coalesce(failed, F.lit(False)), F.lit(why)).otherwise(reason)
+    # One flat CASE with a branch per check: the first failed check names the reason.
+    reason = None
+    for failed, why in checks:
+        cond = F.coalesce(failed, F.lit(False))
+        reason = F.when(cond, F.lit(why)) if reason is None else reason.when(cond, F.lit(why))
     return parsed.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
