@@ -108,3 +108,14 @@ def test_date_filters_prune_stored_days(spark, sf001):
     hits = S.read_hits(spark, store).where(F.col("date") == F.lit(dt.date(2023, 2, 1)))
     text = plan_text(hits)
     assert "PartitionFilters: [isnotnull(date" in text
+
+
+def test_hot_visitor_is_combined_before_the_shuffle(spark):
+    # Made-up views where one visitor holds a third of all rows.
+    rows = [("bot", 0, "hot", 1, None)] * 40 + [("bot", d % 3, f"v{d}", 2, None) for d in range(80)]
+    v = to_views(spark, rows)
+    daily = V.daily_visitors(v)
+    text = plan_text(daily)
+    assert "partial_max(mult" in text and "partial_sum(" in text
+    got = {r["date"].day: r["visitors"] for r in daily.collect()}
+    assert got[1] == 1 + 2 * 27 and got[2] == 2 * 27 and got[3] == 2 * 26
