@@ -137,3 +137,50 @@ def test_month_drill_runs_past_the_range(spark):
         ("month", "2024-02"): (dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
         ("day", "2024-01-20"): (dt.date(2024, 1, 20), dt.date(2024, 1, 20)),
     }
+
+
+def test_empty_table_bounds_and_years(spark):
+    empty = spark.createDataFrame([], "date date, host string")
+    today = dt.date(2025, 6, 30)
+    bounds = C.date_bounds(empty, today).first()
+    assert (bounds["min_date"], bounds["max_date"]) == (dt.date(2025, 1, 1), dt.date(2025, 12, 31))
+    years = C.year_ranges(C.date_bounds(empty, today), dt.date(2025, 1, 1), dt.date(2025, 12, 31)).collect()
+    assert [(r["label"], r["selected"]) for r in years] == [("All", False), ("2025", True)]
+    assert C.distinct_hosts(empty).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "start, end, expected",
+    [
+        ("2024-03-01", "2024-05-31", (dt.date(2024, 3, 1), dt.date(2024, 5, 31))),
+        ("2024-03-01", None, (dt.date(2025, 1, 1), dt.date(2025, 12, 31))),
+        ("2024-02-30", "2024-05-31", (dt.date(2025, 1, 1), dt.date(2025, 12, 31))),
+        ("2024-3-1", "2024-05-31", (dt.date(2025, 1, 1), dt.date(2025, 12, 31))),
+        ("2024-06-01", "2024-05-31", (dt.date(2024, 6, 1), dt.date(2024, 5, 31))),
+    ],
+)
+def test_date_range_defaults(start, end, expected):
+    from trafficlens.operators.filters import resolve_range
+
+    assert resolve_range(start, end, dt.date(2025, 6, 30)) == expected
+
+
+def test_reversed_range_selects_nothing(spark):
+    from trafficlens.operators.filters import filter_dates
+
+    v = spark.createDataFrame([(D1,), (D2,)], "date date")
+    assert filter_dates(v, "2024-01-02", "2024-01-01", D3).isEmpty()
+
+
+def test_dimension_filters(spark):
+    from trafficlens.operators.filters import filter_dimensions
+
+    v = spark.createDataFrame(
+        [("a.test", "browser", None), ("a.test", "bot", "x"), ("A.test", "browser", None), (None, "browser", None)],
+        "host string, type string, os string",
+    )
+    assert filter_dimensions(v, {"host": "a.test", "type": "browser"}).count() == 1
+    assert filter_dimensions(v, {"host": ""}).isEmpty()
+    assert filter_dimensions(v, {"unknown": "x"}).count() == 4
+    assert filter_dimensions(v, {}).count() == 4
+    assert filter_dimensions(v, {"os": "x"}).count() == 1
