@@ -6,10 +6,10 @@ non-empty names the client, and a result that a rule rejects moves on to the
 next rule rather than retrying another match position. Matching ignores case;
 results keep the input's case.
 
-Java regular expressions differ from the usual defaults of the original rule
-set in three places, so every pattern carries the flags ``(?iUd)`` (case
-folding and ``\\w``, ``\\d``, ``\\b`` over all of Unicode; ``.`` stops only at
-``\\n``) and anchors the end with ``\\z`` instead of ``$``.
+The rules are defined over Unicode text: ``\\w``, ``\\d`` and ``\\b`` cover all
+scripts, ``.`` stops only at a line feed and ``$`` means the very end. Java's
+defaults differ on all three, so every pattern carries the flags ``(?iUd)``
+and anchors the end with ``\\z``.
 """
 
 from __future__ import annotations
