@@ -13,6 +13,7 @@ TS = dt.datetime(2024, 1, 1, 12, 0, 0)
 
 
 def request(**kw):
+    # A made-up proxied request; keyword arguments override its fields.
     row = {
         "request_id": "00000000-0000-4000-8000-000000000001",
         "seq": 1,

@@ -38,6 +38,7 @@ def test_weighted_visitors(spark):
     assert C.dense_timeline(V.daily_visitors(v), D3, D1, D2).isEmpty()
 
 
+# Made-up stored views and confirmations; letters stand for ids.
 def hits(spark, rows):
     return spark.createDataFrame(rows, "event_id string, set_cookie string, uniq string, seq long")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions import agents as A
 
+# Made-up user agents shaped like real clients, with what each rule must give:
 # (user agent, rule, agent, type from the user agent alone, os, mult, fingerprint input)
 # The fingerprint input "IP+UA" stands for address followed by the user agent.
 CATALOGUE = [
