@@ -56,3 +56,19 @@ def test_rerunning_a_drained_stream_adds_nothing(spark, sf001):
     w = work()
     first = streams.stream_dedupe_events(spark, sf001, w).count()
     assert streams.stream_dedupe_events(spark, sf001, w).count() == first
+
+
+def test_batches_that_wrote_no_rows_read_as_empty(spark, sf001):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from trafficlens.sources import tables as T
+    from trafficlens.streaming import jobs as J
+
+    store = work()
+    hits = T.page_hits(spark, sf001).limit(5)
+    J._write_batch(hits.where(F.lit(False)), os.path.join(store, "hits"), 0, partition_by="date")
+    assert J.read_store_hits(spark, store).isEmpty()
+    J._write_batch(hits, os.path.join(store, "hits"), 1, partition_by="date")
+    assert J.read_store_hits(spark, store).count() == 5

@@ -56,15 +56,9 @@ def dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
 def read_stored_hits(spark: SparkSession, path: str) -> DataFrame:
     """Scan a fact table written as Parquet (a file or a date-partitioned folder).
 
-    Files written before the ``event_id`` and ``host`` columns existed are
-    merged by name, the missing columns reading as NULL.
+    The scan uses the declared schema, so files written before the
+    ``event_id`` and ``host`` columns existed read NULL there, and a folder
+    holding no rows yet reads as an empty table.
     """
     configure(spark)
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.HITS.fields
-        ]
-    )
+    return spark.read.schema(schema.HITS).parquet(path).select(*[f.name for f in schema.HITS.fields])

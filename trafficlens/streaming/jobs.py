@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trafficlens.operators import capture as CAP
 from trafficlens.schema import HITS
@@ -58,7 +59,8 @@ def _read_batches(spark: SparkSession, base: str, schema_ddl: str, before: int |
     """All rows written by earlier batches (or none yet), optionally only batches before ``before``."""
     if not S.has_table(spark, base):
         return spark.createDataFrame([], schema_ddl)
-    df = spark.read.option("basePath", base).parquet(base)
+    # The declared schema lets batches that wrote no rows read as empty.
+    df = spark.read.schema(schema_ddl).option("basePath", base).parquet(base)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df
@@ -174,7 +176,8 @@ def read_store_hits(spark: SparkSession, store: str) -> DataFrame:
     base = os.path.join(store, "hits")
     if not S.has_table(spark, base):
         return spark.createDataFrame([], HITS)
-    df = spark.read.option("basePath", base).parquet(base)
+    batched = StructType([*HITS.fields, StructField("batch", IntegerType())])
+    df = spark.read.schema(batched).option("basePath", base).parquet(base)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in HITS.fields])
 
 
