@@ -251,6 +251,9 @@ def flatten(report: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Columns of the dashboard page written as one long table.
+PAGE = "section string, item string, day date, rank int, count bigint, label string"
+
 # Report window and filter of the saved example dashboard.
 EXAMPLE_START = "2024-12-15"
 EXAMPLE_END = "2025-03-31"
@@ -278,7 +281,7 @@ def dashboard_report(
         flatten(report).repartition(1).write.parquet(target)
     finally:
         report["selection"].unpersist()
-    return spark.read.parquet(target)
+    return spark.read.schema(PAGE).parquet(target)
 
 
 def parse_dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:

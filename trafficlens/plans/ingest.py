@@ -14,6 +14,7 @@ from trafficlens.functions.requests import feed_type
 from trafficlens.functions.text import utc_date
 from trafficlens.operators import enrich as E
 from trafficlens.operators.identity import dedupe_events
+from trafficlens.schema import QUARANTINE
 from trafficlens.session import scratch_path
 from trafficlens.sources import tables as T
 from trafficlens.sources import wire
@@ -49,7 +50,7 @@ def quarantine_rejected_lines(
         raise ValueError("invalid wire lines in strict mode; nothing was written")
     target = quarantine or scratch_path(spark, "quarantine")
     wire.append_quarantine(spark, rejected, target)
-    return spark.read.parquet(target)
+    return spark.read.schema(QUARANTINE).parquet(target)
 
 
 def event_time_split(spark: SparkSession, folder: str) -> DataFrame:

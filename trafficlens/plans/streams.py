@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.operators.identity import with_visitor
+from trafficlens.schema import CAPTURED
 from trafficlens.session import scratch_path
 from trafficlens.sources import tables as T
 from trafficlens.streaming import jobs as J
@@ -27,7 +28,7 @@ def stream_capture_access_log(spark: SparkSession, folder: str, work: str | None
     """Captured events of the proxy log read as a stream."""
     output, checkpoint = _work(spark, "stream-capture", work)
     J.capture_stream(spark, T.table_path(folder, "access_log"), output, checkpoint)
-    return spark.read.parquet(output).select(
+    return spark.read.schema(CAPTURED).parquet(output).select(
         "event_id", "ts", "seq", "host", "ip", "set_cookie", "uniq", "second_visit"
     )
 
@@ -36,9 +37,10 @@ def stream_validate_event_lines(spark: SparkSession, folder: str, work: str | No
     """Wire lines validated as they arrive, with rejected lines quarantined."""
     output, checkpoint = _work(spark, "stream-validate", work)
     J.validate_stream(spark, T.table_path(folder, "ingest_lines"), output, checkpoint)
-    return spark.read.option("basePath", os.path.join(output, "results")).parquet(
-        os.path.join(output, "results")
-    ).select("delivery_id", "line_no", "is_valid", "reason")
+    results = J.read_batches(
+        spark, os.path.join(output, "results"), "delivery_id bigint, line_no int, is_valid boolean, reason string, batch int"
+    )
+    return results.select("delivery_id", "line_no", "is_valid", "reason")
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

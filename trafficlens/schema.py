@@ -97,6 +97,23 @@ EVENTS = _struct(
     ("second_visit", BooleanType()),
 )
 
+# Rejected wire lines set aside with the check they failed.
+QUARANTINE = _struct(
+    ("delivery_id", LongType()),
+    ("line_no", IntegerType()),
+    ("body", StringType()),
+    ("reason", StringType()),
+)
+
+# Wire events captured from the proxy log, with arrival time and order.
+CAPTURED = _struct(
+    ("event_id", StringType()),
+    ("ts", TimestampType()),
+    ("seq", LongType()),
+    *[(name, StringType()) for name in EVENT_FIELDS[1:]],
+    ("second_visit", BooleanType()),
+)
+
 TABLES = {
     "access_log": ACCESS_LOG,
     "page_hits": HITS,

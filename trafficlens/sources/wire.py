@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.agents import SUBSCRIBERS_PATTERN, may_contain
-from trafficlens.schema import EVENT_FIELDS, WIRE_KEYS
+from trafficlens.schema import EVENT_FIELDS, QUARANTINE, WIRE_KEYS
 from trafficlens.sources.store import has_table
 
 # Hyphenated 8-4-4-4-12 hexadecimal UUID.
@@ -152,6 +152,6 @@ def append_quarantine(spark, rejected: DataFrame, path: str) -> None:
     """Append rejected lines to the quarantine table at ``path``, skipping lines it already holds."""
     fresh = rejected
     if has_table(spark, path):
-        held = spark.read.parquet(path).select("delivery_id", "line_no")
+        held = spark.read.schema(QUARANTINE).parquet(path).select("delivery_id", "line_no")
         fresh = rejected.join(held, ["delivery_id", "line_no"], "left_anti")
     fresh.write.mode("append").parquet(path)

@@ -55,7 +55,7 @@ def _write_batch(df: DataFrame, base: str, batch_id: int, partition_by: str | No
     writer.parquet(batch_folder(base, batch_id))
 
 
-def _read_batches(spark: SparkSession, base: str, schema_ddl: str, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, base: str, schema_ddl: str, before: int | None = None) -> DataFrame:
     """All rows written by earlier batches (or none yet), optionally only batches before ``before``."""
     if not S.has_table(spark, base):
         return spark.createDataFrame([], schema_ddl)
@@ -104,7 +104,7 @@ def validate_stream(spark: SparkSession, lines_path: str, output: str, checkpoin
 
 
 def _kept_ids(spark: SparkSession, base: str, before: int) -> DataFrame:
-    kept = _read_batches(spark, base, "delivery_id bigint, line_no int, event_id string, batch int", before)
+    kept = read_batches(spark, base, "delivery_id bigint, line_no int, event_id string, batch int", before)
     return kept.select(F.col("event_id"))
 
 
@@ -131,7 +131,7 @@ def dedupe_stream(spark: SparkSession, lines_path: str, hits: DataFrame, output:
 
 
 def read_kept(spark: SparkSession, output: str) -> DataFrame:
-    return _read_batches(spark, os.path.join(output, "kept"), "delivery_id bigint, line_no int, event_id string, batch int").select(
+    return read_batches(spark, os.path.join(output, "kept"), "delivery_id bigint, line_no int, event_id string, batch int").select(
         "delivery_id", "line_no", "event_id"
     )
 
@@ -161,7 +161,7 @@ def ingest_stream(spark: SparkSession, lines_path: str, hits: DataFrame, store:
                 F.col("uniq").alias("cookie"), "seq"
             )
             _write_batch(confirmations, conf_base, batch_id)
-            earlier = _read_batches(spark, hits_base, "event_id string, batch int, date date", batch_id)
+            earlier = read_batches(spark, hits_base, "event_id string, batch int, date date", batch_id)
             stored = hits.select("event_id").unionByName(earlier.select("event_id"))
             fresh = dedupe_events(events, stored, ARRIVAL_ORDER)
             _write_batch(E.to_hits(fresh, now_col="received_at"), hits_base, batch_id, partition_by="date")
@@ -182,7 +182,7 @@ def read_store_hits(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_store_confirmations(spark: SparkSession, store: str) -> DataFrame:
-    return _read_batches(spark, os.path.join(store, "confirmations"), "cookie string, seq bigint, batch int").select(
+    return read_batches(spark, os.path.join(store, "confirmations"), "cookie string, seq bigint, batch int").select(
         "cookie", "seq"
     )
 
@@ -228,7 +228,7 @@ def daily_visitors_stream(spark: SparkSession, hits_path: str, confirmations: Da
 
 
 def read_daily_visitors(spark: SparkSession, output: str) -> DataFrame:
-    maxima = _read_batches(spark, os.path.join(output, "maxima"),
+    maxima = read_batches(spark, os.path.join(output, "maxima"),
                            "type string, date date, visitor string, mult int, batch int")
     return weighted_visitors(maxima, ["type", "date"])
 
@@ -254,6 +254,6 @@ def top_paths_stream(spark: SparkSession, hits_path: str, output: str, checkpoin
 
 def read_top_paths(spark: SparkSession, output: str, n: int = 10) -> DataFrame:
     """The current top paths: the latest running count per path is its largest."""
-    counts = _read_batches(spark, os.path.join(output, "counts"), "path string, count bigint, batch int")
+    counts = read_batches(spark, os.path.join(output, "counts"), "path string, count bigint, batch int")
     latest = counts.groupBy(F.col("path").alias("value")).agg(F.max("count").alias("count"))
     return top_with_others(latest, n)
