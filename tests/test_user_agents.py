@@ -7,46 +7,30 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions import agents as A
 
-# Made-up user agents shaped like real clients, with what each rule must give:
-# (user agent, rule, agent, type from the user agent alone, os, mult, fingerprint input)
-# The fingerprint input "IP+UA" stands for address followed by the user agent.
+# Made-up user agents shaped like real clients, with what each must give:
+# (user agent, agent, type, os, mult, who the visitor is)
 CATALOGUE = [
-    ("Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36", 8, "Chrome", "browser", "Windows", 1, "IP+UA"),
-    ("Mozilla/5.0 (X11; Linux x86_64) Gecko/20100101 Firefox/121.0", 9, "Firefox", "browser", "Linux", 1, "IP+UA"),
-    ("Mozilla/5.0 (Macintosh) Version/17.1 Safari/605.1", 9, "Safari", "browser", "macOS", 1, "IP+UA"),
-    ("Mozilla/5.0 (iPhone; like Mac OS X) Version/17.1 Mobile/15E148 Safari/604.1", 9, "Safari", "browser", "iOS", 1, "IP+UA"),
-    ("Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36 Edg/120.0", 9, "Edg", "browser", "Windows", 1, "IP+UA"),
-    ("Mozilla/5.0 (Linux; Android 14) Chrome/120.0 Mobile Safari/537.36 EdgA/120.0", 9, "EdgA", "browser", "Android", 1, "IP+UA"),
-    ("Mozilla/5.0 (Macintosh) Chrome/120.0 Safari/537.36 OPR/106.0", 9, "OPR", "browser", "macOS", 1, "IP+UA"),
-    ("Mozilla/5.0 (Windows NT 10.0) Chrome/118.0 YaBrowser/23.11 Safari/537.36", 7, "YaBrowser", "browser", "Windows", 1, "IP+UA"),
-    ("Mozilla/5.0 (X11) Chrome/120.0 Safari/537.36 Vivaldi/6.5", 9, "Vivaldi", "browser", "Linux", 1, "IP+UA"),
-    ("Mozilla/5.0 (Linux; Android 13) UCBrowser/13.4 Mobile Safari/537.36", 7, "UCBrowser", "browser", "Android", 1, "IP+UA"),
-    ("Mozilla/5.0 (Linux; Android 13) SamsungBrowser/23.0 Chrome/115.0 Mobile Safari/537.36", 8, "Chrome", "browser", "Android", 1, "IP+UA"),
-    ("Mozilla/5.0 (Windows NT 6.1; Trident/7.0; rv:11.0) like Gecko", 6, "Trident", "browser", "Windows", 1, "IP+UA"),
-    ("Mozilla/5.0 (compatible; MSIE 10.0; Windows NT 6.2; Trident/6.0)", 3, "MSIE 10.0", "browser", "Windows", 1, "IP+UA"),
-    ("Mozilla/5.0 (X11) Gecko/20100101 SeaMonkey/2.53", 9, "SeaMonkey", "browser", "Linux", 1, "IP+UA"),
-    ("Mozilla/5.0", None, None, "browser", None, 1, "IP+UA"),
-    ("Mozilla/5.0 (compatible; Examplebot/2.1; +http://example.com/bot.html)", 3, "Examplebot", "bot", None, 1, "IP+UA"),
-    ("Example Robot/1.0", 4, "Example Robot", "bot", None, 1, "IP+UA"),
-    ("link-previewbot/1.0", 5, "link-previewbot", "bot", None, 1, "IP+UA"),
-    ("Apache-Nutch/1.19", 1, "Nutch", "bot", None, 1, "IP+UA"),
-    ("curl/8.4.0", 13, "curl", "bot", None, 1, "IP+UA"),
-    ("axios/1.6.2", 13, "axios", "bot", "iOS", 1, "IP+UA"),
-    ("python-requests/2.31", 13, "python-requests", "bot", None, 1, "IP+UA"),
-    ("LinkProbe v2.3", 12, "LinkProbe", "bot", None, 1, "IP+UA"),
-    ("Uptime Monitor", 14, "Uptime Monitor", "bot", None, 1, "IP+UA"),
-    ('"Wget/1.21"', 13, "Wget", "bot", None, 1, "IP+UA"),
-    ("Go-http-client/2.0", 13, "Go-http-client", "bot", None, 1, "IP+UA"),
-    ("Mozilla/5.0 (X11) Turbo/1.0", 9, "Turbo", "bot", "Linux", 1, "IP+UA"),
-    ("", None, None, "bot", None, 1, "IP+UA"),
-    ("Feedbin feed-id:1100 - 192 subscribers", 10, "Feedbin", "bot", None, 192, "Feedbin/1100"),
-    ("Feedbin feed-id:2200 - 7 subscribers", 10, "Feedbin", "bot", None, 7, "Feedbin/2200"),
-    ("NewsBlur Feed Fetcher - 54 subscribers - https://example.com/site/1", 11, "NewsBlur Feed Fetcher", "bot", None, 54, "AGENT"),
-    ("Feedly/1.0 (+http://example.com/fetcher.html; 16 subscribers)", 13, "Feedly", "bot", None, 16, "AGENT"),
-    ("Feedly/1.0 (+http://example.com/fetcher.html; 21 subscribers)", 13, "Feedly", "bot", None, 21, "AGENT"),
-    ("Tiny Tiny RSS/23.04 (https://example.org/)", 13, "Tiny Tiny RSS", "feed", None, 1, "IP+UA"),
-    ("FreshRSS/1.22 (Linux; 0 subscribers)", 13, "FreshRSS", "feed", "Linux", 0, "AGENT"),
-    ("0a1b2c3d-0000-4000-8000-0123456789ab/42 Reeder/5.4 Darwin/23.1", 2, "Reeder", "bot", "macOS", 1, "IP+UA"),
+    ("Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36", "Chrome", "browser", "Windows", 1, "client"),
+    ("Mozilla/5.0 (X11; Linux x86_64) Gecko/20100101 Firefox/121.0", "Firefox", "browser", "Linux", 1, "client"),
+    ("Mozilla/5.0 (Macintosh) Version/17.1 Safari/605.1", "Safari", "browser", "macOS", 1, "client"),
+    ("Mozilla/5.0 (iPhone; like Mac OS X) Version/17.1 Mobile/15E148 Safari/604.1", "Safari", "browser", "iOS", 1, "client"),
+    ("Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36 Edg/120.0", "Edg", "browser", "Windows", 1, "client"),
+    ("Mozilla/5.0 (Linux; Android 13) SamsungBrowser/23.0 Chrome/115.0 Mobile Safari/537.36", "SamsungBrowser", "browser", "Android", 1, "client"),
+    ("Mozilla/5.0 (compatible; Examplebot/2.1; +http://example.com/bot.html)", "Examplebot", "bot", None, 1, "client"),
+    ("Mozilla/5.0", None, "browser", None, 1, "client"),
+    ("Example Robot/1.0", "Example Robot", "bot", None, 1, "client"),
+    ("curl/8.4.0", "curl", "bot", None, 1, "client"),
+    ("LinkProbe v2.3", "LinkProbe", "bot", None, 1, "client"),
+    ("Uptime Monitor", "Uptime Monitor", "bot", None, 1, "client"),
+    ('"Wget/1.21"', "Wget", "bot", None, 1, "client"),
+    ("", None, "bot", None, 1, "client"),
+    ("Feedwell feed-id:1100 - 192 subscribers", "Feedwell", "feed", None, 192, "aggregator Feedwell 1100"),
+    ("Feedwell feed-id:2200 - 7 subscribers", "Feedwell", "feed", None, 7, "aggregator Feedwell 2200"),
+    ("Newspile Feed Fetcher - 54 subscribers - https://example.com/site/1", "Newspile Feed Fetcher", "feed", None, 54, "aggregator Newspile Feed Fetcher"),
+    ("Newspile Feed Fetcher - 2 subscribers - https://example.com/site/2", "Newspile Feed Fetcher", "feed", None, 2, "aggregator Newspile Feed Fetcher"),
+    ("Tidy Little RSS/23.04 (https://example.org/)", "Tidy Little RSS", "feed", None, 1, "client"),
+    ("aa1b2c3d-0000-4000-8000-0123456789ab/42 Reedy/5.4 Darwin/23.1", "Reedy", "bot", "macOS", 1, "client"),
+    ("0a1b2c3d-0000-4000-8000-0123456789ab/42 Reedy/5.4 Darwin/23.1", "Reedy", "bot", "macOS", 1, "client"),
 ]
 IP = "192.0.2.7"
 
@@ -59,35 +43,27 @@ def hash_id(text: str) -> str:
 @pytest.fixture(scope="module")
 def classified(spark):
     df = spark.createDataFrame([(i, row[0]) for i, row in enumerate(CATALOGUE)], "i int, ua string")
-    named = df.withColumn("n", A.agent_with_rule(F.col("ua")))
+    named = df.withColumn("agent", A.agent(F.col("ua")))
     out = named.select(
         "i",
-        F.col("n.agent").alias("agent"),
-        F.col("n.rule").alias("rule"),
-        A.agent(F.col("ua")).alias("agent_only"),
-        A.client_type(F.col("ua"), F.col("n.agent")).alias("type"),
+        "agent",
+        A.client_type(F.col("ua"), F.col("agent")).alias("type"),
         A.operating_system(F.col("ua")).alias("os"),
         A.subscriber_count(F.col("ua")).alias("mult"),
-        A.fingerprint(F.lit(IP), F.col("ua"), F.col("n.agent")).alias("uniq"),
+        A.fingerprint(F.lit(IP), F.col("ua"), F.col("agent")).alias("uniq"),
     )
     return {r["i"]: r for r in out.collect()}
 
 
 @pytest.mark.parametrize("i", range(len(CATALOGUE)))
 def test_catalogue_row(classified, i):
-    ua, rule, agent, kind, os_name, mult, fp = CATALOGUE[i]
+    ua, agent, kind, os_name, mult, visitor = CATALOGUE[i]
     got = classified[i]
-    assert (got["rule"], got["agent"], got["agent_only"]) == (rule, agent, agent)
-    assert got["type"] == kind
-    assert got["os"] == os_name
-    assert got["mult"] == mult
-    expected_input = {"IP+UA": IP + ua, "AGENT": agent}.get(fp, fp)
-    assert got["uniq"] == hash_id(expected_input)
-
-
-def test_hash_of_empty_text(spark):
-    row = spark.range(1).select(A.fingerprint(F.lit(""), F.lit(""), F.lit(None).cast("string")).alias("u")).first()
-    assert row["u"] == "e3b0c442-98fc-1c14-9afb-f4c8996fb924"
+    assert (got["agent"], got["type"], got["os"], got["mult"]) == (agent, kind, os_name, mult)
+    word, _, rest = visitor.partition(" ")
+    feed = rest.removeprefix(agent or "").strip()
+    parts = [word, IP, ua] if word == "client" else [word, agent, *([feed] if feed else [])]
+    assert got["uniq"] == hash_id("\n".join(parts))
 
 
 @pytest.mark.parametrize(

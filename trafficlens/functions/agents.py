@@ -1,15 +1,13 @@
-"""User-agent rules: client product, client type, operating system, subscriber count,
-visitor fingerprint and referring domain.
-
-The agent rules form an ordered cascade: the first rule whose trimmed result is
-non-empty names the client, and a result that a rule rejects moves on to the
-next rule rather than retrying another match position. Matching ignores case;
-results keep the input's case.
-
-The rules are defined over Unicode text: ``\\w``, ``\\d`` and ``\\b`` cover all
-scripts, ``.`` stops only at a line feed and ``$`` means the very end. Java's
-defaults differ on all three, so every pattern carries the flags ``(?iUd)``
-and anchors the end with ``\\z``.
+"""What a user agent tells: client, type, operating system, readers, visitor; and referring domains.
+
+A user agent is a list of products, ``name/version``, with comments in
+parentheses. The client is named by what it says about itself:
+
+- an automated client that poses as a browser names itself in a comment, after
+  the word ``compatible``;
+- a browser lists the engine and the browsers it resembles along with itself, so
+  the least common of its products is its own;
+- any other client starts with its name, in one or more plain words.
 """
 
 from __future__ import annotations
@@ -17,45 +15,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import blank_to_null, hash_id, null_to_blank, unicode_trim
+from trafficlens.functions.text import blank_to_null, hash_id, null_to_blank
 
 FLAGS = "(?iUd)"
 
-# Agent rule patterns, in rule order. A "name" is a run of word characters,
-# dots, hyphens, underscores, at signs and spaces that ends in a non-space.
-# Products named wherever they occur in the user agent, even inside a word.
-SPECIAL_AGENTS = ("Leed", "BeyondPod", "360Spider", "Lark", "Nutch", "Skype", "leakix.net", "uni-app")
-AGENT_SPECIAL = FLAGS + r"(?:Leed|BeyondPod|360Spider|Lark|Nutch|Skype|leakix\.net|uni-app)"
-AGENT_UUID_PREFIX = FLAGS + r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}/\d+ ([^;(/]+)"
-AGENT_COMPATIBLE = FLAGS + r"compatible; ([^;(/+]*[^;(/+ ])"
-AGENT_BOT_BEFORE = FLAGS + r"^[\w.\-_@ ]*[\w.\-_@] (?:ro)?bot"
-AGENT_BOT_WORD = FLAGS + r"\b[\w-]+bot\b"
-AGENT_TRIDENT = FLAGS + r"Trident/[0-9.]+"
-AGENT_MOZILLA_FIRST = (
-    FLAGS + r"^Mozilla/.* ([A-Za-z0-9_]+)/[A-Z0-9.]+(?: (?:Chrome|Version|Mobile|Safari|Mobile Safari)/[A-Z0-9.]+)+\z"
-)
-AGENT_MOZILLA_SAFARI = FLAGS + r"^Mozilla/.* ([A-Za-z0-9_]+)/[0-9.]+(?: Mobile)? Safari/[0-9.]+\z"
-AGENT_MOZILLA_LAST = FLAGS + r"^Mozilla/.* ([A-Za-z0-9_]+)/[a-z0-9.]+(?: \([^)]+\)| Mobile| GTB[0-9.]+)*\z"
-AGENT_FEED_ID_NAME = FLAGS + r"^([\w.\-_@ ]*[\w.\-_@]) feed-id:"
-AGENT_BEFORE_DASH = FLAGS + r"^([\w._@ ]*[\w._@]) - "
-AGENT_BEFORE_VERSION = FLAGS + r"^([\w.\-_@ ]*[\w.\-_@])[- ]v?\d+\.\d+"
-AGENT_BEFORE_SLASH = FLAGS + r"^([\w.\-_@% ]*[\w.\-_@%]) ?[/(:+]"
-AGENT_SINGLE_NAME = FLAGS + r"^[\w.\-_@ ]*[\w.\-_@]\z"
-
-# Names the first Mozilla rule never returns.
-MOZILLA_CHAIN_WORDS = ("Chrome", "Version", "Mobile", "Safari", "Mobile Safari")
-# Agents that make a view a browser view whatever else the user agent says.
-BROWSER_AGENTS = (
-    "Chrome", "Firefox", "Edg", "EdgA", "EdgiOS", "Safari", "OPR", "YaBrowser", "Vivaldi",
-    "SamsungBrowser", "UCBrowser",
-)
-# User-agent fragments of automated clients; the unescaped dot in ".rb" matches any character.
-BOT_PATTERN = FLAGS + r"bot|crawl|fetch|node|ruby|.rb|python|curl|okhttp|spider|scan|nutch|mastodon|\+http"
-BOT_FRAGMENTS = (
-    "bot", "crawl", "fetch", "node", "ruby", "rb", "python", "curl", "okhttp", "spider", "scan", "nutch",
-    "mastodon", "+http",
-)
-FEED_PATTERN = FLAGS + r"rss"
+# Products that browsers list for compatibility, the most telling first.
+SHARED_PRODUCTS = ("Firefox", "Chrome", "Safari", "Gecko", "AppleWebKit", "Version", "Mobile", "Mozilla")
+COMMENT = r"\(([^()]*)\)"
+PRODUCT = r"(?<![^\s;,])(\p{L}[^\s/();,]*)/"
+UUID = r"^[0-9A-Fa-f-]{36}$"
+PLAIN_WORD = r"^\p{L}[\p{L}\p{M}._%-]*$"
+# Parts of words by which automated clients call themselves, and signs of a contact address.
+AUTOMATED = r"(?i)bot\b|bot[^\p{L}]|crawler|spider|monitor|preview|https?://|[\w.]@\w"
+FEED_READER = r"(?i)rss|\bfeed|\batom\b|\d subscriber"
 # Operating systems, tested in this order as plain substrings, with the fragments each test needs.
 OS_PATTERNS = (
     ("Android", FLAGS + r"Android", ("android",)),
@@ -65,7 +37,7 @@ OS_PATTERNS = (
     ("Linux", FLAGS + r"Linux|X11", ("linux", "x11")),
 )
 SUBSCRIBERS_PATTERN = FLAGS + r"(\d+) subscriber"
-FEED_ID_PATTERN = FLAGS + r"feed-id[=:]([A-Za-z0-9_]+)"
+FEED_ID_PATTERN = r"(?i)\bfeed-?id\W(\w+)"
 
 
 def _non_ascii(text: Column) -> Column:
@@ -108,75 +80,57 @@ def dequote(ua: Column) -> Column:
     return F.when(quoted, F.substring(ua, F.lit(2), F.length(ua) - 2)).otherwise(ua)
 
 
-def _bind(value: Column, keep) -> Column:
-    """``value`` when ``keep(value)`` holds, else NULL, with ``value`` evaluated only once."""
-    return F.get(F.filter(F.array(value), keep), 0)
+def _first(values: Column, test) -> Column:
+    """The first value that passes, NULL if none does."""
+    return F.get(F.filter(values, test), 0)
 
 
-def _rule(value: Column, keep=None) -> Column:
-    """A rule's result: the capture (if ``keep`` accepts it), trimmed; NULL when empty."""
-    kept = value if keep is None else _bind(value, keep)
-    return _bind(unicode_trim(kept), lambda v: v != "")
+def _says_compatible(text: Column) -> Column:
+    """The name given after ``compatible`` in the first comment, without its version."""
+    parts = F.transform(F.split(F.regexp_extract(text, COMMENT, 1), ";"), lambda part: F.trim(part))
+    named = F.when(F.lower(F.get(parts, 0)) == "compatible", F.get(parts, 1))
+    return F.trim(F.substring_index(named, "/", 1))
 
 
-def agent_candidates(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> list[Column]:
-    """The fourteen rule results, each NULL when the rule does not apply.
+def _own_product(text: Column) -> Column:
+    """The product that tells most: one that browsers don't share, else the most telling shared one."""
+    products = F.regexp_extract_all(F.regexp_replace(text, COMMENT, " "), F.lit(PRODUCT), F.lit(1))
+    shared = F.array(*map(F.lit, SHARED_PRODUCTS[:-1]))
+    own = _first(products, lambda name: ~name.isin(*SHARED_PRODUCTS) & ~name.rlike(UUID))
+    return F.coalesce(own, _first(shared, lambda name: F.array_contains(products, name)))
 
-    ``unquoted`` may pass the user agent already stripped of its quotes and
-    ``probe`` its pre-computed facts (quotes change no substring the rules
-    look for, so a probe of the raw user agent serves).
-    """
-    s = dequote(user_agent) if unquoted is None else unquoted
-    may_contain = (probe or Probe.of(s)).may_contain
-    first = F.regexp_extract(s, AGENT_MOZILLA_FIRST, 1)
-    safari = F.regexp_extract(s, AGENT_MOZILLA_SAFARI, 1)
-    slash = F.regexp_extract(s, AGENT_BEFORE_SLASH, 1)
-    has_bot = may_contain("bot")
-    return [
-        _rule(F.when(may_contain(*SPECIAL_AGENTS), F.regexp_extract(s, AGENT_SPECIAL, 0))),
-        _rule(F.regexp_extract(s, AGENT_UUID_PREFIX, 1)),
-        _rule(F.when(may_contain("compatible; "), F.regexp_extract(s, AGENT_COMPATIBLE, 1))),
-        _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_BEFORE, 0))),
-        _rule(F.when(has_bot, F.regexp_extract(s, AGENT_BOT_WORD, 0))),
-        F.when(may_contain("trident/") & s.rlike(AGENT_TRIDENT), F.lit("Trident")),
-        _rule(first, lambda v: ~v.isin(*MOZILLA_CHAIN_WORDS)),
-        _rule(safari, lambda v: F.lower(v) != "version"),
-        _rule(F.regexp_extract(s, AGENT_MOZILLA_LAST, 1)),
-        _rule(F.regexp_extract(s, AGENT_FEED_ID_NAME, 1)),
-        _rule(F.regexp_extract(s, AGENT_BEFORE_DASH, 1)),
-        _rule(F.regexp_extract(s, AGENT_BEFORE_VERSION, 1)),
-        _rule(slash, lambda v: ~F.lower(v).startswith("mozilla")),
-        _rule(F.regexp_extract(s, AGENT_SINGLE_NAME, 0)),
-    ]
-
-
-def agent_with_rule(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> Column:
-    """Struct of (agent, rule): the client product and the number (1 to 14) of the rule that named it.
-
-    Each rule is evaluated at most once; both fields are NULL when no rule applies.
-    """
-    tagged = [
-        F.when(c.isNotNull(), F.struct(c.alias("agent"), F.lit(i).alias("rule")))
-        for i, c in enumerate(agent_candidates(user_agent, unquoted, probe), start=1)
-    ]
-    none = F.struct(F.lit(None).cast("string").alias("agent"), F.lit(None).cast("int").alias("rule"))
-    return F.when(null_to_blank(user_agent) != "", F.coalesce(*tagged, none)).otherwise(none)
 
+def _leading_words(text: Column) -> Column:
+    """The plain words that the text starts with, up to a version, a sign or a number."""
+    words = F.split(F.regexp_replace(F.trim(text), r"[/(;,+].*$", ""), " +")
+    ends = F.array_position(F.transform(words, lambda word: word.rlike(PLAIN_WORD)), F.lit(False))
+    return F.array_join(F.when(ends == 0, words).otherwise(F.slice(words, 1, F.greatest(ends - 1, F.lit(0)).cast("int"))), " ")
 
-def agent(user_agent: Column, unquoted: Column | None = None, probe: Probe | None = None) -> Column:
-    """Client product name by the ordered rules; NULL for an empty user agent or no match."""
-    return F.when(null_to_blank(user_agent) != "", F.coalesce(*agent_candidates(user_agent, unquoted, probe)))
 
+def agent(user_agent: Column, unquoted: Column | None = None) -> Column:
+    """Name of the client; NULL for an empty user agent or one that names none.
 
-def client_type(user_agent: Column, agent_name: Column, probe: Probe | None = None) -> Column:
-    """``feed``, ``browser`` or ``bot`` from the raw user agent and the agent name."""
+    ``unquoted`` may pass the user agent already stripped of its quotes.
+    """
+    text = dequote(user_agent) if unquoted is None else unquoted
+    product = _own_product(text)
+    return F.when(
+        text.startswith("Mozilla/"), F.coalesce(blank_to_null(_says_compatible(text)), product)
+    ).otherwise(F.coalesce(blank_to_null(_leading_words(text)), product))
+
+
+def client_type(user_agent: Column, agent_name: Column) -> Column:
+    """``feed``, ``browser`` or ``bot``.
+
+    Feed readers speak of feeds or subscribers. Browsers start with ``Mozilla/``
+    and neither call themselves automated nor leave a contact address. A client
+    that names no product of its own is taken by these signs alone.
+    """
     ua = null_to_blank(user_agent)
-    may_contain = (probe or Probe.of(ua)).may_contain
+    automated = ua.rlike(AUTOMATED) | F.coalesce(agent_name.rlike(AUTOMATED), F.lit(False))
     return (
-        F.when(may_contain("rss") & ua.rlike(FEED_PATTERN), F.lit("feed"))
-        .when(F.coalesce(agent_name.isin(*BROWSER_AGENTS), F.lit(False)), F.lit("browser"))
-        .when(may_contain(*BOT_FRAGMENTS) & ua.rlike(BOT_PATTERN), F.lit("bot"))
-        .when(ua.startswith("Mozilla/"), F.lit("browser"))
+        F.when(ua.rlike(FEED_READER), F.lit("feed"))
+        .when(ua.startswith("Mozilla/") & ~automated, F.lit("browser"))
         .otherwise(F.lit("bot"))
     )
 
@@ -199,23 +153,19 @@ def subscriber_count(user_agent: Column, probe: Probe | None = None) -> Column:
     return F.coalesce(digits.try_cast("bigint"), F.lit(1).cast("bigint"))
 
 
-def fingerprint(ip: Column, user_agent: Column, agent_name: Column, probe: Probe | None = None) -> Column:
+def fingerprint(ip: Column, user_agent: Column, agent_name: Column) -> Column:
     """Visitor id for a request without a cookie.
 
-    A feed id in the user agent gives one visitor per aggregator and feed; an
-    aggregator reporting a subscriber count is one visitor for all its feeds;
-    otherwise the address and user agent identify the visitor.
+    Feed aggregators poll from changing addresses, so they are told apart by
+    name and by the feed id they state; if they only count subscribers, the name
+    alone identifies them. Everyone else is an address with a user agent.
     """
     ua = null_to_blank(user_agent)
-    name = null_to_blank(agent_name)
-    found = F.when((probe or Probe.of(ua)).may_contain("feed-id"), F.regexp_extract(ua, FEED_ID_PATTERN, 1))
-    feed_id = _bind(found, lambda v: v != "")
-    has_both = (ua != "") & (name != "")
-    return (
-        F.when(has_both & feed_id.isNotNull(), hash_id(F.concat_ws("/", name, feed_id)))
-        .when(has_both & F.lower(ua).contains("subscriber"), hash_id(name))
-        .otherwise(hash_id(F.concat(null_to_blank(ip), ua)))
-    )
+    feed = blank_to_null(F.regexp_extract(ua, FEED_ID_PATTERN, 1))
+    counts_readers = feed.isNotNull() | ua.rlike(SUBSCRIBERS_PATTERN)
+    aggregator = F.when(counts_readers, F.concat_ws("\n", F.lit("aggregator"), agent_name, feed))
+    client = F.concat_ws("\n", F.lit("client"), null_to_blank(ip), ua)
+    return hash_id(F.when(agent_name.isNotNull(), F.coalesce(aggregator, client)).otherwise(client))
 
 
 # URL schemes whose hosts are case-insensitive and lower-cased by URL parsing.

@@ -49,7 +49,7 @@ def target_path(target: Column) -> Column:
 
 def target_query(target: Column) -> Column:
     """The raw query string after the first ``?``; empty when there is none."""
-    return F.regexp_extract(target, r"^[^?]*\?(.*)$", 1)
+    return F.regexp_extract(target, r"(?s)^[^?]*\?(.*)\z", 1)
 
 
 def decode_path(raw_path: Column) -> Column:

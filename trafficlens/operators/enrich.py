@@ -28,20 +28,17 @@ def _unset(c: str):
     return blank_to_null(F.col(c))
 
 
-def with_agent(df: DataFrame, probe: A.Probe | None = None) -> DataFrame:
-    """Add ``agent`` where unset, by the ordered user-agent rules."""
+def with_agent(df: DataFrame) -> DataFrame:
     current = _unset("agent") if "agent" in df.columns else F.lit(None).cast("string")
-    staged = df.withColumn("_ua_unquoted", A.dequote(F.col("user_agent")))
-    named = F.coalesce(current, A.agent(F.col("user_agent"), F.col("_ua_unquoted"), probe))
-    return staged.withColumn("agent", named).drop("_ua_unquoted")
+    return df.withColumn("agent", F.coalesce(current, A.agent(F.col("user_agent"))))
 
 
-def with_type(df: DataFrame, probe: A.Probe | None = None) -> DataFrame:
+def with_type(df: DataFrame) -> DataFrame:
     """Add ``type`` where unset: feed content type first, then the user-agent rules."""
     current = _unset("type") if "type" in df.columns else F.lit(None).cast("string")
     by_content = feed_type(F.col("content_type")) if "content_type" in df.columns else F.lit(None).cast("string")
     return df.withColumn(
-        "type", F.coalesce(current, by_content, A.client_type(F.col("user_agent"), F.col("agent"), probe))
+        "type", F.coalesce(current, by_content, A.client_type(F.col("user_agent"), F.col("agent")))
     )
 
 
@@ -59,11 +56,11 @@ def with_multiplier(df: DataFrame, probe: A.Probe | None = None) -> DataFrame:
     )
 
 
-def with_visitor_id(df: DataFrame, probe: A.Probe | None = None) -> DataFrame:
+def with_visitor_id(df: DataFrame) -> DataFrame:
     """``uniq`` where unset: the fingerprint of the feed id, the aggregator, or address and agent."""
     current = _unset("uniq") if "uniq" in df.columns else F.lit(None).cast("string")
     return df.withColumn(
-        "uniq", F.coalesce(current, A.fingerprint(F.col("ip"), F.col("user_agent"), F.col("agent"), probe))
+        "uniq", F.coalesce(current, A.fingerprint(F.col("ip"), F.col("user_agent"), F.col("agent")))
     )
 
 
@@ -76,17 +73,17 @@ def enrich(events: DataFrame) -> DataFrame:
     """Fill agent, type, os, mult, uniq and ref_domain where unset.
 
     The lower-cased user agent and whether it holds non-ASCII text are
-    computed once per row and shared by every rule's substring pre-filter.
+    computed once per row and shared by the substring pre-filters.
     """
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
     staged = events.withColumn("_ua_lower", F.lower(ua)).withColumn("_ua_wide", A.Probe.of(ua).non_ascii)
     probe = A.Probe(F.col("_ua_lower"), F.col("_ua_wide"))
     return (
-        staged.transform(with_agent, probe)
-        .transform(with_type, probe)
+        staged.transform(with_agent)
+        .transform(with_type)
         .transform(with_os, probe)
         .transform(with_multiplier, probe)
-        .transform(with_visitor_id, probe)
+        .transform(with_visitor_id)
         .transform(with_ref_domain)
         .drop("_ua_lower", "_ua_wide")
     )

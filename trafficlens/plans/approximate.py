@@ -2,8 +2,8 @@
 
 Distinct visitor counts use HyperLogLog++ (``approx_count_distinct``), whose
 fixed-size sketches merge partially on the map side, so no visitor list is
-ever shuffled. Heavy-hitter paths are found from a bounded sample and then
-counted exactly, so the full per-path count never crosses the network.
+ever shuffled. Heavy-hitter paths come from a sketch of the same kind, so the
+full per-path count never crosses the network.
 """
 
 from __future__ import annotations
@@ -16,10 +16,8 @@ from trafficlens.sources import tables as T
 
 # Relative standard deviation asked of the distinct-count sketches.
 SKETCH_RSD = 0.01
-# Sample size that makes a 1% path visible with overwhelming probability.
-HEAVY_HITTER_SAMPLE = 1_000_000
-# Sample frequency a candidate path must reach; caps the candidates at 1 / this.
-CANDIDATE_SHARE = 0.0025
+# Paths a heavy-hitter sketch tracks; its counts are off by at most about N / 75,000.
+TRACKED_PATHS = 100_000
 # Share of all views a path must reach to be reported (between the 0.5% floor and the 1% guarantee).
 REPORT_SHARE = 0.0075
 
@@ -55,25 +53,14 @@ def approx_daily_views_by_type(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_top_paths(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
-    """Paths holding at least 1% of browser views (and none below 0.5%), with their view counts.
+def approx_top_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths holding at least 1% of browser views (and none below 0.5%), with their approximate view counts.
 
-    A sample of about a million rows proposes candidates: any path above the
-    candidate share of the expected sample size, about 400 of them at most
-    (the sample size varies by a fraction of a percent), a bound that makes
-    the candidate list safe to broadcast. The candidates are then counted
-    exactly in one filtered pass.
+    One aggregation over all browser views builds a sketch of bounded size per
+    task and merges them; at most 1 / REPORT_SHARE paths can pass the threshold.
     """
-    views = T.page_hits(spark, folder).where((F.col("type") == "browser") & F.col("path").isNotNull()).select("path")
-    total = views.count()
-    if total == 0:
-        return spark.createDataFrame([], "path string, views double")
-    fraction = min(1.0, HEAVY_HITTER_SAMPLE / total)
-    sample = views.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else views
-    expected_sample = total * fraction
-    sampled = sample.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    candidates = sampled.where(F.col("n") >= F.lit(expected_sample * CANDIDATE_SHARE)).select("path")
-    counted = views.join(F.broadcast(candidates), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("c"))
-    return counted.where(F.col("c") >= F.lit(total * REPORT_SHARE)).select(
-        "path", F.col("c").cast("double").alias("views")
-    )
+    views = T.page_hits(spark, folder).where((F.col("type") == "browser") & F.col("path").isNotNull())
+    most = int(1 / REPORT_SHARE) + 1
+    top = views.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(path, {most}, {TRACKED_PATHS})").alias("top"))
+    found = top.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("n") * REPORT_SHARE)
+    return found.select(F.col("t.item").alias("path"), F.col("t.count").cast("double").alias("views"))

@@ -57,7 +57,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.filter(F.split(F.coalesce(F.col("raw_query"), F.lit("")), "&"), lambda p: p != ""),
         lambda p: F.struct(
             _form_decode(F.regexp_extract(p, r"^([^=]*)", 1)).alias("k"),
-            _form_decode(F.regexp_extract(p, r"^[^=]*=(.*)$", 1)).alias("v"),
+            _form_decode(F.regexp_extract(p, r"(?s)^[^=]*=(.*)\z", 1)).alias("v"),
         ),
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.agents import subscriber_count
 from trafficlens.functions.text import utc_date
 from trafficlens.operators import capture as CAP
 from trafficlens.operators import enrich as E
@@ -73,9 +74,15 @@ def load_access_log_hits(
     """Whole batch job: the proxy log becomes enriched, de-duplicated hits and confirmations in a store.
 
     ``store`` defaults to a fresh folder under the session's checkpoint folder.
+    Requests whose user agent states more subscribers than the fact table holds
+    are set aside in ``store/rejected_requests`` with the reason.
     """
     target = store or scratch_path(spark, "store")
     events = CAP.capture_events(T.access_log(spark, folder))
+    too_many = subscriber_count(F.col("user_agent")) > wire.MAX_STORED_MULT
+    rejected = events.where(too_many).withColumn("reason", F.lit("subscriber count exceeds 32 bits"))
+    rejected.write.mode("append").parquet(f"{target}/rejected_requests")
+    events = events.where(~too_many)
     confirmations = CAP.confirmations_from_events(events)
     return load_hits(spark, events, confirmations, folder, target, ["seq"], replay_window)
 

@@ -87,30 +87,19 @@ def referrer_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_agent(log: DataFrame) -> DataFrame:
-    ua = F.coalesce(F.col("user_agent"), F.lit(""))
-    staged = log.withColumns(
-        {"_ua_unquoted": A.dequote(F.col("user_agent")), "_ua_lower": F.lower(ua), "_ua_wide": A.Probe.of(ua).non_ascii}
-    )
-    probe = A.Probe(F.col("_ua_lower"), F.col("_ua_wide"))
-    named = staged.withColumn("_named", A.agent_with_rule(F.col("user_agent"), F.col("_ua_unquoted"), probe))
-    return named.withColumns(
-        {"agent": F.col("_named.agent"), "agent_rule": F.col("_named.rule")}
-    ).drop("_ua_unquoted", "_named")
+    return log.withColumn("agent", A.agent(F.col("user_agent")))
 
 
 def classify_agent(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request's client product by the ordered user-agent rules, with the number of the rule that fired."""
-    log = T.access_log(spark, folder).select("request_id", "seq", "user_agent")
-    return _with_agent(log).select("request_id", "seq", "user_agent", "agent", "agent_rule")
+    """The client that each request's user agent names."""
+    return _with_agent(T.access_log(spark, folder).select("request_id", "seq", "user_agent"))
 
 
 def classify_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request as browser, feed or bot: a feed content type first, then the user-agent rules."""
+    """Each request as browser, feed or bot: a feed content type first, then what the user agent says."""
     log = T.access_log(spark, folder).select("request_id", "seq", "user_agent", "content_type")
-    named = _with_agent(log)
-    probe = A.Probe(F.col("_ua_lower"), F.col("_ua_wide"))
-    kind = F.coalesce(feed_type(F.col("content_type")), A.client_type(F.col("user_agent"), F.col("agent"), probe))
-    return named.select("request_id", "seq", "agent", kind.alias("type"))
+    kind = F.coalesce(feed_type(F.col("content_type")), A.client_type(F.col("user_agent"), F.col("agent")))
+    return _with_agent(log).select("request_id", "seq", "agent", kind.alias("type"))
 
 
 def visitor_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +119,7 @@ def visitor_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
             cs["uniq"].alias("cookie_uniq"),
         )
     )
-    fp = A.fingerprint(F.col("ip"), F.col("user_agent"), F.col("agent"), A.Probe(F.col("_ua_lower"), F.col("_ua_wide")))
+    fp = A.fingerprint(F.col("ip"), F.col("user_agent"), F.col("agent"))
     return base.select(
         "request_id",
         "seq",

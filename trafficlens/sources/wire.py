@@ -23,7 +23,16 @@ from trafficlens.sources.store import has_table
 # Hyphenated 8-4-4-4-12 hexadecimal UUID.
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # RFC 3339 date-time with a UTC designator or a numeric offset.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
+RFC3339_PATTERN = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2}):([0-5][0-9]|60)(?:\.([0-9]+))?"
+    r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))\z"
+)
+# Strict JSON: no single quotes, NaN or infinities.
+JSON_OPTIONS = {
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 # Wire keys whose values are ids.
 ID_KEYS = ("eventId", "setCookie", "uniq")
 # Largest subscriber count the fact table's 32-bit column holds.
@@ -48,8 +57,18 @@ def _text(obj: Column, key: str) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An RFC 3339 text as an instant, truncated to microseconds; NULL when not RFC 3339."""
-    return F.when(text.rlike(RFC3339_PATTERN), F.upper(text).try_cast("timestamp"))
+    """An RFC 3339 text as an instant, truncated to microseconds; NULL when not RFC 3339.
+
+    The offset is subtracted as a number, since casts refuse the larger ones. A
+    leap second is the first moment of the next minute.
+    """
+    part = lambda i: F.regexp_extract(text, RFC3339_PATTERN, i)
+    number = lambda i: F.coalesce(part(i).try_cast("bigint"), F.lit(0))
+    minute = F.unix_micros(F.concat(part(1), F.lit("T"), part(2), F.lit(":00Z")).try_cast("timestamp"))
+    fraction = F.rpad(F.left(part(4), F.lit(6)), 6, "0").try_cast("bigint")
+    offset = (number(6) * 60 + number(7)) * F.when(part(5) == "-", -60).otherwise(60)
+    micros = minute + (number(3) - offset) * 1_000_000 + F.coalesce(fraction, F.lit(0))
+    return F.when(text.rlike(RFC3339_PATTERN), F.timestamp_micros(micros))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     text = clean_line(F.col("body"))
     parsed = lines.withColumn("_line", text).where(F.col("_line") != "").withColumn(
-        "_obj", F.from_json(F.col("_line"), _WIRE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+        "_obj", F.from_json(F.col("_line"), _WIRE_SCHEMA, JSON_OPTIONS)
     )
     obj = F.col("_obj")
     checks: list[tuple[Column, str]] = [
