@@ -74,10 +74,15 @@ def stream_top_paths(spark: SparkSession, folder: str, work: str | None = None)
     return J.read_top_paths(spark, output)
 
 
+# Delivered files taken into one micro-batch of the ingest.
+FILES_PER_BATCH = 100
+
+
 def stream_ingest_event_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Wire lines loaded continuously into a store; returns the store's hits with resolved visitors."""
     store, checkpoint = _work(spark, "stream-ingest", work)
-    J.ingest_stream(spark, T.table_path(folder, "ingest_lines"), T.page_hits(spark, folder), store, checkpoint)
+    J.ingest_stream(spark, T.table_path(folder, "ingest_lines"), T.page_hits(spark, folder), store, checkpoint,
+                    max_files_per_trigger=FILES_PER_BATCH)
     confirmations = T.confirmations(spark, folder).unionByName(J.read_store_confirmations(spark, store))
     return with_visitor(J.read_store_hits(spark, store), confirmations).withColumn(
         "date", F.col("date").cast("date")
