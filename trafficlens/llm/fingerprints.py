@@ -132,7 +132,7 @@ def _leaves(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
     return values, starts, ends - starts, *_shared(values, starts), first_leaf, per_node
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links a-b reduced to one link per member, to the smallest value of its group."""
     values, at = np.unique(np.r_[a, b], return_inverse=True)
     a, b = at[: len(a)], at[len(a) :]
@@ -164,8 +164,8 @@ def _linker(radius: int):
                 for x, y in _pairs(a_at[i], a_size[i], b_at[j], b_size[j]):
                     x, y = left[x], right[y]
                     close = (np.bitwise_count(x ^ y) <= radius) & (x != y)
-                    found.append(_forest(x[close], y[close]))
-            a, b = _forest(*(np.concatenate(side) for side in zip(*found, strict=True)))
+                    found.append(spanning_links(x[close], y[close]))
+            a, b = spanning_links(*(np.concatenate(side) for side in zip(*found, strict=True)))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return links
