@@ -72,3 +72,32 @@ def test_batches_that_wrote_no_rows_read_as_empty(spark, sf001):
     assert J.read_store_hits(spark, store).isEmpty()
     J._write_batch(hits, os.path.join(store, "hits"), 1, partition_by="date")
     assert J.read_store_hits(spark, store).count() == 5
+
+
+def test_daily_visitors_stream_counts_confirmations_that_arrive_between_batches(spark):
+    import os
+
+    from trafficlens.schema import HITS
+    from trafficlens.streaming import jobs as J
+
+    base = work()
+    landing, output, checkpoint = (os.path.join(base, p) for p in ("landing", "output", "checkpoint"))
+
+    def arrive(**view):
+        row = {f.name: view.get(f.name) for f in HITS.fields}
+        spark.createDataFrame([row], HITS).write.mode("append").parquet(landing)
+        J.daily_visitors_stream(spark, landing, output, checkpoint)
+
+    def visitors(*cookies):
+        confirmed = spark.createDataFrame([(c, 1) for c in cookies], "cookie string, seq bigint")
+        return {r.date.isoformat(): r.visitors for r in J.read_daily_visitors(spark, output, confirmed).collect()}
+
+    import datetime as dt
+
+    day, earlier = dt.date(2025, 1, 2), dt.date(2025, 1, 1)
+    arrive(date=day, type="browser", mult=1, set_cookie="c", uniq="print", seq=1)
+    assert visitors() == {"2025-01-02": 1}
+    arrive(date=day, type="browser", mult=1, uniq="c", seq=2)
+    arrive(date=earlier, type="browser", mult=1, uniq="late", seq=3)
+    assert visitors("c") == {"2025-01-01": 1, "2025-01-02": 1}
+    assert visitors() == {"2025-01-01": 1, "2025-01-02": 2}

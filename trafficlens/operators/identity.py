@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlens.session import scratch_path
+
 
 def confirmed_cookies(confirmations: DataFrame) -> DataFrame:
     """One row per confirmed cookie with the arrival order of its latest confirmation."""
@@ -34,15 +36,15 @@ def with_visitor(
     never pile up in the single shuffle partition that NULL keys hash to. The
     confirmed-cookie table is joined by shuffle; adaptive execution turns it
     into a broadcast only when its measured size is below the threshold.
-    A streaming micro-batch passes ``split_null_keys=False`` and joins all
-    rows at once, since a stream cannot be read twice; there rows without a
-    cookie join on a per-row key that matches nothing.
+    Input that is costly to compute twice passes ``split_null_keys=False`` and
+    is joined as a whole; there rows without a cookie join on a key made from
+    ``uniq`` that matches nothing.
     """
     cookies = confirmed_cookies(confirmations)
     if not split_null_keys:
         # Rows without a cookie get a key of their own that matches nothing, so
         # they spread over the shuffle instead of meeting in one partition.
-        key = F.coalesce(F.col("set_cookie"), F.concat(F.lit("\u0000"), F.col("seq").cast("string")))
+        key = F.coalesce(F.col("set_cookie"), F.concat(F.lit("\u0000"), F.col("uniq")))
         keyed = hits.withColumn("_join_key", key)
         joined = keyed.join(cookies, keyed["_join_key"] == cookies["cookie"], "left")
         matched = F.col("_confirmed_seq").isNotNull() & F.col("set_cookie").isNotNull()
@@ -65,6 +67,17 @@ def with_visitor(
     return revised.unionByName(untouched)
 
 
+def visitors_seen(hits: DataFrame, confirmations: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, visitor, mult): who was seen in each group of ``keys``, with the largest ``mult``.
+
+    Weighted visitors don't depend on how often a visitor was seen, so views are
+    combined first. The table is scanned once, and the join with the confirmed
+    cookies sees one row per group, offered cookie and stored id.
+    """
+    seen = hits.groupBy(*keys, "set_cookie", "uniq").agg(F.max("mult").alias("mult"))
+    return with_visitor(seen, confirmations, split_null_keys=False).select(*keys, "visitor", "mult")
+
+
 def stitch_identities(hits: DataFrame, confirmations: DataFrame, ordered: bool = False) -> DataFrame:
     """The fact table with ``uniq`` replaced by the revised visitor id."""
     return with_visitor(hits, confirmations, ordered).withColumn("uniq", F.col("visitor")).drop("visitor")
@@ -74,29 +87,6 @@ def _has_id() -> Column:
     return F.coalesce(F.col("event_id"), F.lit("")) != ""
 
 
-def _firsts(events: DataFrame, order_cols: list[str]) -> DataFrame:
-    """The first row per lower-cased event id by ``order_cols``, with the id as ``_id``.
-
-    The winner is the minimum of a struct led by the ordering columns, an
-    aggregate that combines partially on the map side, so an event resent a
-    million times still ships one row per task and id.
-    """
-    payload = [c for c in events.columns if c not in order_cols]
-    return (
-        events.groupBy(F.lower(F.col("event_id")).alias("_id"))
-        .agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
-        .select("_id", *[F.col("_first")[c].alias(c) for c in events.columns])
-    )
-
-
-def first_per_event_id(events: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Keep the first row per non-empty ``event_id`` by ``order_cols``; rows without an id all stay.
-
-    Ids compare case-insensitively; rows without an id skip the shuffle.
-    """
-    return _firsts(events.where(_has_id()), order_cols).drop("_id").unionByName(events.where(~_has_id()))
-
-
 def dedupe_events(
     events: DataFrame, stored_hits: DataFrame, order_cols: list[str], date_col: str | None = None
 ) -> DataFrame:
@@ -105,11 +95,12 @@ def dedupe_events(
     ``order_cols`` give the arrival order and must identify a row (for wire
     lines: receipt time, delivery and position). Rows without an id are all
     kept: each gets a key of its own built from its order columns, which
-    matches no stored id, so every row goes through one aggregation and the
-    batch is read once. The store's ids are first narrowed to the keys the
-    batch carries (a semi-join whose small side can be broadcast at run time,
-    so the store's ids are scanned but not shuffled), and only that remainder
-    is anti-joined to the batch.
+    matches no stored id, so every row goes through one aggregation.
+
+    The batch's ids are written to the shared checkpoint folder first. Their
+    size is then known when the store is read, so a batch below the broadcast
+    threshold filters the store's ids where they are scanned, without a shuffle;
+    only the ids found in both are anti-joined to the batch.
 
     With ``date_col`` (the events' UTC day) only the stored days the batch
     touches are read: a semi-join on the store's partition column, which
@@ -129,5 +120,9 @@ def dedupe_events(
         days = events.select(F.col(date_col).alias("date")).distinct()
         stored_hits = stored_hits.join(days, "date", "left_semi")
     stored = stored_hits.where(F.col("event_id").isNotNull()).select(F.lower(F.col("event_id")).alias("_id"))
-    seen = stored.join(firsts.select("_id"), "_id", "left_semi")
+    ids = events.where(_has_id()).select(F.lower(F.col("event_id")).alias("_id")).distinct()
+    path = scratch_path(events.sparkSession, "batch-ids")
+    ids.write.parquet(path)
+    ids = events.sparkSession.read.schema(ids.schema).parquet(path)
+    seen = stored.join(ids, "_id", "left_semi").distinct()
     return firsts.join(seen, "_id", "left_anti").drop("_id")

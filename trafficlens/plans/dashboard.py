@@ -3,9 +3,8 @@
 ``dashboard`` returns the result tables as lazy DataFrames over one shared,
 filtered and narrowed input. The batch jobs answer many saved dashboard
 requests in one pass: each request expands into the days it covers, the views
-are pre-aggregated per day and dimension values, and an equi-join on the day
-(with the request's equality filters as join conditions) routes every view
-group to the requests that select it. No request is answered with its own scan.
+are pre-aggregated per day and filtered dimensions, and an equi-join on both
+routes every view group to the requests that select it. No request is answered with its own scan.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from trafficlens.operators import breakdowns as B
 from trafficlens.operators import calendar as C
 from trafficlens.operators import visitors as V
 from trafficlens.operators.filters import dimension_predicate, resolve_range
-from trafficlens.operators.identity import with_visitor
+from trafficlens.operators.identity import visitors_seen, with_visitor
 from trafficlens.functions.text import utc_date
 from trafficlens.session import scratch_path
 from trafficlens.sources import tables as T
@@ -93,14 +92,27 @@ def _request_days(parsed: DataFrame, lo: dt.date | None, hi: dt.date | None) ->
     return parsed.where(start <= end).select("*", F.explode(F.sequence(start, end)).alias("date"))
 
 
-def _matches(views: DataFrame, requests: DataFrame, extra_type: str | None = None) -> Column:
-    cond = views["date"] == requests["date"]
-    for d in B.DIMENSIONS:
-        wanted = requests[d]
-        cond = cond & (wanted.isNull() | ((wanted != "") & (views[d] == wanted)))
-    if extra_type is not None:
-        cond = cond & (requests["type"].isNull() | (requests["type"] == extra_type))
-    return cond
+def _selected(views: DataFrame, days: DataFrame, dimensions: tuple[str, ...], keep: list[str], total: Column) -> DataFrame:
+    """(request_id, keep, total): what each request selects, combined per day.
+
+    Requests are sorted by the set of dimensions they filter, of which there are
+    at most 2 to the number of dimensions. For each set in use, views are reduced
+    to those dimensions, which then are join keys beside the day.
+    """
+    bits = {d: 1 << i for i, d in enumerate(dimensions)}
+    used = F.lit(0)
+    for d, bit in bits.items():
+        used = used + F.when(F.col(d).isNotNull(), bit).otherwise(0)
+        days = days.where(F.col(d).isNull() | (F.col(d) != ""))
+    days = days.select("request_id", "date", used.alias("filters"), *dimensions)
+    sets = [row["filters"] for row in days.select("filters").distinct().collect()]
+    each = views.withColumn("filters", F.explode(F.array(*map(F.lit, sets)).cast("array<int>")))
+    keys = [F.when(F.col("filters").bitwiseAND(bit) != 0, F.col(d)).alias(f"_{d}") for d, bit in bits.items()]
+    grouped = each.groupBy("date", "filters", *keys, *[F.col(c).alias(f"{c}_") for c in keep]).agg(total.alias("total"))
+    same = (grouped["date"] == days["date"]) & (grouped["filters"] == days["filters"])
+    for d in dimensions:
+        same = same & grouped[f"_{d}"].eqNullSafe(days[d])
+    return grouped.join(days, same).select("request_id", *[F.col(f"{c}_").alias(c) for c in keep], "total")
 
 
 def _bounds(views: DataFrame):
@@ -112,31 +124,19 @@ def visitor_totals_batch(views: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, type, visitors) for many dashboard requests at once."""
     parsed = parse_requests(requests)
     lo, hi = _bounds(views)
-    days = _request_days(parsed, lo, hi).select("request_id", "date", *B.DIMENSIONS)
-    grouped = views.groupBy("date", *B.DIMENSIONS, "visitor").agg(F.max("mult").alias("mult"))
-    r = days.alias("r")
-    v = grouped.alias("v")
-    joined = v.join(r, _matches(v, r), "inner").select(
-        F.col("r.request_id").alias("request_id"), F.col("v.type").alias("type"), "v.visitor", "v.mult"
-    )
-    return V.weighted_visitors(joined, ["request_id", "type"])
+    chosen = _selected(views, _request_days(parsed, lo, hi), B.DIMENSIONS, ["type", "visitor"], F.max("mult"))
+    return V.weighted_visitors(chosen.withColumnRenamed("total", "mult"), ["request_id", "type"])
 
 
 def top_paths_batch(views: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """(request_id, rank, value, count): each request's top browser paths with Others."""
     parsed = parse_requests(requests)
-    browser = views.where(F.col("type") == "browser")
+    parsed = parsed.where(F.col("type").isNull() | (F.col("type") == "browser"))
+    browser = views.where((F.col("type") == "browser") & F.col("path").isNotNull())
     lo, hi = _bounds(browser)
-    days = _request_days(parsed, lo, hi).select("request_id", "date", *B.DIMENSIONS)
-    grouped = browser.where(F.col("path").isNotNull()).groupBy("date", *B.DIMENSIONS).agg(
-        F.count(F.lit(1)).alias("views")
-    )
-    r = days.alias("r")
-    v = grouped.alias("v")
-    joined = v.join(r, _matches(v, r, extra_type="browser"), "inner")
-    counts = joined.groupBy(F.col("r.request_id").alias("request_id"), F.col("v.path").alias("value")).agg(
-        F.sum("v.views").alias("count")
-    )
+    others = tuple(d for d in B.DIMENSIONS if d != "type")
+    chosen = _selected(browser, _request_days(parsed, lo, hi), others, ["path"], F.count(F.lit(1)))
+    counts = chosen.groupBy("request_id", F.col("path").alias("value")).agg(F.sum("total").alias("count"))
     return B.top_with_others(counts, n, keys=("request_id",))
 
 
@@ -291,7 +291,7 @@ def parse_dashboard_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_visitor_totals_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted visitors per type for every saved dashboard request, in one pass."""
-    views = with_visitor(T.page_hits(spark, folder), T.confirmations(spark, folder))
+    views = visitors_seen(T.page_hits(spark, folder), T.confirmations(spark, folder), ["date", *B.DIMENSIONS])
     return visitor_totals_batch(views, T.dashboard_requests(spark, folder))
 
 

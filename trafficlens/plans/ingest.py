@@ -72,7 +72,7 @@ def feed_content_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events enriched into fact rows: date and time, agent, type, os, mult, visitor id, referrer domain."""
-    events = _events(spark, folder).withColumn("seq", wire.arrival_seq(F.col("received_at"), F.col("line_no")))
+    events = wire.with_arrival_seq(_events(spark, folder))
     hits = E.blank_to_null_columns(E.enrich(E.with_time_split(events, now_col="received_at")))
     return hits.select("delivery_id", "line_no", *E.HIT_COLUMNS)
 
@@ -128,3 +128,22 @@ def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(lateness > 86_400_000_000, 1)).alias("late_events"),
         (F.max(lateness) / F.lit(1_000_000)).cast("bigint").alias("max_lateness_seconds"),
     )
+
+
+def ingest_replay_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid line as new, resent or already stored, with the day its event is stored under.
+
+    Only ids decide, so a replay is recognised whatever its timestamp says.
+    """
+    events = E.with_time_split(_events(spark, folder), now_col="received_at")
+    own_key = F.concat_ws("\u0000", F.lit(""), "delivery_id", "line_no")
+    key = F.when(F.col("event_id") != "", F.lower("event_id")).otherwise(own_key)
+    events = events.select(key.alias("id"), F.struct(*ARRIVAL_ORDER).alias("arrival"), F.col("date").alias("event_date"))
+    first = events.groupBy("id").agg(F.min("arrival").alias("first"))
+    stored = T.page_hits(spark, folder).where("event_id is not null").select(F.lower("event_id").alias("id"), "date")
+    stored = stored.join(first, "id", "left_semi").groupBy("id").agg(F.min("date").alias("stored_date"))
+    known = events.join(first, "id").join(stored, "id", "left")
+    verdict = F.when(F.col("stored_date").isNotNull(), "stored").when(F.col("arrival") > F.col("first"), "resent")
+    return known.select(
+        "arrival.delivery_id", "arrival.line_no", "event_date", verdict.otherwise("new").alias("verdict"), "stored_date"
+    )

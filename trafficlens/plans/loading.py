@@ -15,7 +15,7 @@ from trafficlens.functions.agents import subscriber_count
 from trafficlens.functions.text import utc_date
 from trafficlens.operators import capture as CAP
 from trafficlens.operators import enrich as E
-from trafficlens.operators.identity import dedupe_events, with_visitor
+from trafficlens.operators.identity import confirmed_cookies, dedupe_events, visitors_seen, with_visitor
 from trafficlens.plans.ingest import ARRIVAL_ORDER
 from trafficlens.session import scratch_path
 from trafficlens.sources import store as S
@@ -96,9 +96,7 @@ def ingest_event_lines(
     arrival order becomes its ``seq``; a missing timestamp takes the receipt time.
     """
     target = store or scratch_path(spark, "store")
-    events = wire.read_event_lines(T.ingest_lines(spark, folder)).withColumn(
-        "seq", wire.arrival_seq(F.col("received_at"), F.col("line_no"))
-    )
+    events = wire.with_arrival_seq(wire.read_event_lines(T.ingest_lines(spark, folder)))
     confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
         F.col("uniq").alias("cookie"), "seq"
     )
@@ -115,3 +113,42 @@ def materialize_stitched_hits(spark: SparkSession, folder: str, output: str | No
     return T.read_stored_hits(spark, target).select(
         "event_id", "date", "host", "path", "type", "agent", "mult", "set_cookie", "uniq", "seq"
     )
+
+
+def report_after_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load the delivered lines, then report daily traffic per site from the store, old and new rows together.
+
+    A store without hits starts as the deployment's fact table and confirmations.
+    Rejected lines are set aside in ``store/quarantine`` with the reason. Loading
+    the same lines again adds no hit that has an event id.
+    """
+    target = store or scratch_path(spark, "store")
+    if not S.has_table(spark, S.hits_path(target)):
+        S.append_confirmations(T.confirmations(spark, folder), target)
+        S.append_hits(T.page_hits(spark, folder), target)
+    lines = T.ingest_lines(spark, folder)
+    wire.append_quarantine(spark, wire.rejected_lines(lines), f"{target}/quarantine")
+    events = wire.with_arrival_seq(wire.read_event_lines(lines))
+    confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(F.col("uniq").alias("cookie"), "seq")
+    fresh = dedupe_events(events, S.read_hits(spark, target), ARRIVAL_ORDER)
+    S.append_confirmations(confirmations, target)
+    S.append_hits(E.to_hits(fresh, now_col="received_at"), target)
+    return site_traffic(S.read_hits(spark, target), S.read_confirmations(spark, target), T.page_hits(spark, folder))
+
+
+def site_traffic(hits: DataFrame, confirmations: DataFrame, before: DataFrame) -> DataFrame:
+    """(host, date, views, new_views, returning_visitors, visitors); new views are those that ``before`` lacks."""
+    day = ["host", "date"]
+    counted = hits.select(*day, F.lit(1).alias("now"), F.lit(1).alias("new")).unionByName(
+        before.select(*day, F.lit(0).alias("now"), F.lit(-1).alias("new"))
+    )
+    views = counted.groupBy(*day).agg(F.sum("now").alias("views"), F.sum("new").alias("new_views"))
+    seen = visitors_seen(hits, confirmations, day).groupBy(*day, "visitor").agg(F.max("mult").alias("mult"))
+    cookies = confirmed_cookies(confirmations)
+    known = seen.join(cookies, seen["visitor"] == cookies["cookie"], "left").groupBy(*day).agg(
+        F.count("cookie").alias("returning_visitors"), F.sum("mult").alias("visitors")
+    )
+    same_day = views["host"].eqNullSafe(known["host"]) & views["date"].eqNullSafe(known["date"])
+    return views.join(known, same_day).select(
+        views["host"], views["date"], "views", "new_views", "returning_visitors", "visitors"
+    )

@@ -17,7 +17,7 @@ from trafficlens.operators import visitors as V
 from trafficlens.operators.filters import filter_dates as _filter_dates
 from trafficlens.operators.filters import filter_dimensions as _filter_dimensions
 from trafficlens.operators.filters import resolve_range
-from trafficlens.operators.identity import confirmed_cookies, with_visitor
+from trafficlens.operators.identity import confirmed_cookies, visitors_seen, with_visitor
 from trafficlens.sources import tables as T
 
 # The report window and clock used when a job is run without its own.
@@ -35,51 +35,56 @@ def visits(spark: SparkSession, folder: str, ordered: bool = False) -> DataFrame
     return with_visitor(T.page_hits(spark, folder), T.confirmations(spark, folder), ordered)
 
 
+def seen(spark: SparkSession, folder: str, *keys: str) -> DataFrame:
+    """Each group's visitors with their largest ``mult``: the input of every weighted-visitor figure."""
+    return visitors_seen(T.page_hits(spark, folder), T.confirmations(spark, folder), list(keys))
+
+
 # --- weighted visitors -------------------------------------------------------
 
 
 def daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted unique visitors per client type and day: the dashboard's timeline series."""
-    return V.daily_visitors(visits(spark, folder))
+    return V.daily_visitors(seen(spark, folder, "type", "date"))
 
 
 def total_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted unique visitors per client type over the whole table."""
-    return V.total_visitors(visits(spark, folder))
+    return V.total_visitors(seen(spark, folder, "type"))
 
 
 def average_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily weighted visitors per type over the days with views, rounded half up."""
-    return V.average_daily(V.daily_visitors(visits(spark, folder)))
+    return V.average_daily(daily_visitors(spark, folder))
 
 
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Unique visitors (browsers), RSS readers per day (feeds) and scrapers (bots)."""
-    v = visits(spark, folder)
+    v = seen(spark, folder, "type", "date")
     return V.headline(V.total_visitors(v), V.average_daily(V.daily_visitors(v)))
 
 
 def monthly_visitors_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted unique visitors per type and calendar month (``yyyy-MM``)."""
-    return V.monthly_visitors(visits(spark, folder))
+    return V.monthly_visitors(seen(spark, folder, "type", "date"))
 
 
 def per_host_daily_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Daily weighted visitors per site and type; views without a host form their own site."""
-    return V.weighted_visitors(visits(spark, folder), ["host", "type", "date"]).select(
+    return V.weighted_visitors(seen(spark, folder, "host", "type", "date"), ["host", "type", "date"]).select(
         "host", "type", "date", "visitors"
     )
 
 
 def feed_subscribers_by_reader_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily subscriber-weighted readers per feed reader product."""
-    feeds = visits(spark, folder).where((F.col("type") == "feed") & F.col("agent").isNotNull())
+    feeds = seen(spark, folder, "type", "agent", "date").where((F.col("type") == "feed") & F.col("agent").isNotNull())
     return V.weighted_visitors(feeds, ["agent", "date"], name="subscribers")
 
 
 def feed_subscribers_by_host(spark: SparkSession, folder: str) -> DataFrame:
     """Subscriber-weighted feed readership per site over the whole history."""
-    feeds = visits(spark, folder).where((F.col("type") == "feed") & F.col("host").isNotNull())
+    feeds = seen(spark, folder, "type", "host").where((F.col("type") == "feed") & F.col("host").isNotNull())
     return V.weighted_visitors(feeds, ["host"], name="subscribers")
 
 
@@ -173,7 +178,7 @@ def top_hits(spark: SparkSession, folder: str, column: str = "os", n: int = 10)
 
 def top_visitors(spark: SparkSession, folder: str, column: str = "host", n: int = 10) -> DataFrame:
     """Top ``n`` values of any filterable column by weighted visitors, with Others."""
-    return B.top_visitors(visits(spark, folder), column, n)
+    return B.top_visitors(seen(spark, folder, column), column, n)
 
 
 def outside_top(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -214,7 +219,7 @@ def top_referrers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _top_agents(spark, folder, client_type):
-    typed = visits(spark, folder).where(F.col("type") == client_type)
+    typed = seen(spark, folder, "type", "agent").where(F.col("type") == client_type)
     return B.with_shares(B.top_visitors(typed, "agent")).select("rank", "value", "count", "share", "label")
 
 
@@ -260,7 +265,7 @@ def distinct_hosts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _range_daily(spark, folder, start, end):
-    in_range = visits(spark, folder).where(F.col("date").between(F.lit(start), F.lit(end)))
+    in_range = seen(spark, folder, "type", "date").where(F.col("date").between(F.lit(start), F.lit(end)))
     return V.daily_visitors(in_range)
 
 

@@ -128,3 +128,20 @@ def visitor_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
         fp.alias("fingerprint"),
         F.coalesce(F.nullif(F.col("cookie_uniq"), F.lit("")), fp).alias("visitor"),
     )
+
+
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing pages that are still asked for: requests, those sent by a link, and the site that links most."""
+    log = T.access_log(spark, folder).where(F.col("status") == 404)
+    once = log.groupBy("request_id").agg(F.min(F.struct("ts", "host_header", "target", "referrer")).alias("r")).select("r.*")
+    path = R.decode_path(F.substring_index("target", "?", 1))
+    by_site = once.groupBy(
+        R.site_host(F.col("host_header")).alias("host"), path.alias("path"), A.referrer_domain(F.col("referrer")).alias("site")
+    ).agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+    linked = F.col("site").isNotNull()
+    return by_site.groupBy("host", "path").agg(
+        F.sum("n").alias("requests"),
+        F.coalesce(F.sum(F.when(linked, F.col("n"))), F.lit(0)).alias("linked"),
+        F.min(F.when(linked, F.struct(-F.col("n"), "site")))["site"].alias("top_ref_domain"),
+        F.max("last").alias("last_seen"),
+    )

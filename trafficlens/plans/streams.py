@@ -61,10 +61,8 @@ def stream_stitch(spark: SparkSession, folder: str, work: str | None = None) ->
 def stream_daily_visitors(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Daily weighted visitors per type, kept current while the fact table streams in."""
     output, checkpoint = _work(spark, "stream-daily", work)
-    J.daily_visitors_stream(
-        spark, T.table_path(folder, "page_hits"), T.confirmations(spark, folder), output, checkpoint
-    )
-    return J.read_daily_visitors(spark, output)
+    J.daily_visitors_stream(spark, T.table_path(folder, "page_hits"), output, checkpoint)
+    return J.read_daily_visitors(spark, output, T.confirmations(spark, folder))
 
 
 def stream_top_paths(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ Invalid lines are quarantined with a reason instead of failing their batch;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.agents import SUBSCRIBERS_PATTERN, may_contain
@@ -162,9 +162,15 @@ def write_events(events: DataFrame, path: str) -> None:
     events.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def arrival_seq(received_at: Column, line_no: Column) -> Column:
-    """Arrival order of a delivered line as one number: receipt time in microseconds, then position."""
-    return F.unix_micros(received_at) * 1000 + line_no
+def with_arrival_seq(lines: DataFrame) -> DataFrame:
+    """Add ``seq``, one number per line that follows receipt time, delivery and position.
+
+    The second of receipt fills the upper bits, the line's rank among all lines
+    received in that second the lower 31.
+    """
+    second = F.unix_seconds("received_at")
+    order = Window.partitionBy(second).orderBy("received_at", "delivery_id", "line_no")
+    return lines.withColumn("seq", F.shiftleft(second, 31) + F.row_number().over(order))
 
 
 def append_quarantine(spark, rejected: DataFrame, path: str) -> None:

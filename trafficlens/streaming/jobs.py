@@ -17,8 +17,8 @@ from trafficlens.operators import capture as CAP
 from trafficlens.schema import HITS
 from trafficlens.operators import enrich as E
 from trafficlens.operators.breakdowns import top_with_others
-from trafficlens.operators.identity import dedupe_events, with_visitor
-from trafficlens.operators.visitors import weighted_visitors
+from trafficlens.operators.identity import dedupe_events, visitors_seen
+from trafficlens.operators.visitors import daily_visitors
 from trafficlens.sources import store as S
 from trafficlens.sources import wire
 from trafficlens.streaming.sources import read_stream
@@ -154,9 +154,7 @@ def ingest_stream(spark: SparkSession, lines_path: str, hits: DataFrame, store:
         try:
             _write_batch(checked.where(~F.col("is_valid")).select("delivery_id", "line_no", "body", "reason"),
                          quarantine_base, batch_id)
-            events = wire.decode_events(checked).withColumn(
-                "seq", wire.arrival_seq(F.col("received_at"), F.col("line_no"))
-            )
+            events = wire.with_arrival_seq(wire.decode_events(checked))
             confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
                 F.col("uniq").alias("cookie"), "seq"
             )
@@ -194,9 +192,9 @@ def stitch_stream(spark: SparkSession, lines_path: str, store: str, checkpoint:
     conf_base = os.path.join(store, "confirmations")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = wire.read_event_lines(batch)
+        events = wire.with_arrival_seq(wire.read_event_lines(batch))
         confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
-            F.col("uniq").alias("cookie"), wire.arrival_seq(F.col("received_at"), F.col("line_no")).alias("seq")
+            F.col("uniq").alias("cookie"), "seq"
         )
         _write_batch(confirmations, conf_base, batch_id)
 
@@ -207,17 +205,17 @@ def stitch_stream(spark: SparkSession, lines_path: str, store: str, checkpoint:
 # --- continuously maintained reports --------------------------------------------
 
 
-def daily_visitors_stream(spark: SparkSession, hits_path: str, confirmations: DataFrame, output: str,
-                          checkpoint: str, trigger_seconds=None, max_files_per_trigger: int | None = None):
-    """Keep per (type, date, visitor) the largest ``mult`` in streaming state; late rows revise old dates.
+def daily_visitors_stream(spark: SparkSession, hits_path: str, output: str, checkpoint: str, trigger_seconds=None,
+                          max_files_per_trigger: int | None = None):
+    """Keep the largest ``mult`` per type, date, offered cookie and stored id; late rows revise old dates.
 
     The state has no watermark, so it is kept in the RocksDB state store. Each
-    trigger appends the updated maxima; ``read_daily_visitors`` sums them.
+    trigger appends the updated maxima; ``read_daily_visitors`` resolves visitors
+    and sums them, so a confirmation counts however late it arrives.
     """
     _use_rocksdb(spark)
     stream = read_stream(spark, hits_path, "page_hits", max_files_per_trigger)
-    resolved = with_visitor(stream, confirmations, split_null_keys=False)
-    maxima = resolved.groupBy("type", "date", "visitor").agg(F.max("mult").alias("mult"))
+    maxima = stream.groupBy("type", "date", "set_cookie", "uniq").agg(F.max("mult").alias("mult"))
     base = os.path.join(output, "maxima")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -227,10 +225,10 @@ def daily_visitors_stream(spark: SparkSession, hits_path: str, confirmations: Da
     return _run(writer, trigger_seconds)
 
 
-def read_daily_visitors(spark: SparkSession, output: str) -> DataFrame:
+def read_daily_visitors(spark: SparkSession, output: str, confirmations: DataFrame) -> DataFrame:
     maxima = read_batches(spark, os.path.join(output, "maxima"),
-                           "type string, date date, visitor string, mult int, batch int")
-    return weighted_visitors(maxima, ["type", "date"])
+                           "type string, date date, set_cookie string, uniq string, mult int, batch int")
+    return daily_visitors(visitors_seen(maxima, confirmations, ["type", "date"]))
 
 
 def top_paths_stream(spark: SparkSession, hits_path: str, output: str, checkpoint: str, trigger_seconds=None,
