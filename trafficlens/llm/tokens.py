@@ -176,37 +176,52 @@ def _column_kinds(df: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema)
 
 
-def encoded(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """`docs` with `token_ids array<int>` in place of `text`; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    docs = docs.drop("token_ids")
+def _encode(tokenizer: Tokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """`batch` with `token_ids` in place of `text`."""
+    ids = [tokenizer.encode(t.as_py() or "") for t in batch.column("text")]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+    return batch.drop_columns(["text"]).append_column("token_ids", lists)
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(tokenizer: Tokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """`batch` with the `text` of `token_ids`."""
+    texts = [tokenizer.decode(t.values.to_numpy()) if t.is_valid else "" for t in batch.column("token_ids")]
+    return batch.append_column("text", pa.array(texts, pa.string()))
+
+
+def _mapped(df: DataFrame, tokenizer: Tokenizer, steps: tuple, schema: str) -> DataFrame:
+    """`df` after all `steps`, taken in one Python worker so that a task fills one set of tables."""
+    shared = df.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                ids = [shared.value.encode(t.as_py() or "") for t in some.column("text")]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield some.drop_columns(["text"]).append_column("token_ids", lists)
+                for step in steps:
+                    some = step(shared.value, some)
+                yield some
+
+    return df.mapInArrow(work, schema)
 
-    return docs.mapInArrow(encode, f"{_column_kinds(docs.drop('text'))}token_ids array<int>")
+
+def encoded(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`docs` with `token_ids array<int>` in place of `text`; a null text counts as empty."""
+    docs = docs.drop("token_ids")
+    return _mapped(docs, tokenizer, (_encode,), f"{_column_kinds(docs.drop('text'))}token_ids array<int>")
 
 
 def decoded(tokens: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`tokens` with the `text` of `token_ids`; null ids count as none."""
-    shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
     tokens = tokens.drop("text")
+    return _mapped(tokens, tokenizer, (_decode,), f"{_column_kinds(tokens)}text string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                lists = some.column("token_ids")
-                texts = [shared.value.decode(t.values.to_numpy()) if t.is_valid else "" for t in lists]
-                yield some.append_column("text", pa.array(texts, pa.string()))
 
-    return tokens.mapInArrow(decode, f"{_column_kinds(tokens)}text string")
+def encoded_and_decoded(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`docs` with `token_ids`, and as `text` what these decode to; a null text counts as empty."""
+    docs = docs.drop("token_ids")
+    schema = f"{_column_kinds(docs.drop('text'))}token_ids array<int>, text string"
+    return _mapped(docs, tokenizer, (_encode, _decode), schema)
 
 
 def token_digests(docs: DataFrame, path: str, *more: str) -> DataFrame:
@@ -220,7 +235,7 @@ def token_digests(docs: DataFrame, path: str, *more: str) -> DataFrame:
     """
     with open(path, encoding="utf-8") as file:
         tokenizer = Tokenizer(file.read())
-    both = decoded(encoded(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    both = encoded_and_decoded(docs.select("doc_id", "text"), tokenizer)
     return both.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
