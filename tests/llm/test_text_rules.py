@@ -47,3 +47,18 @@ def test_outliers_go_and_clean_texts_stay(spark, data_root):
     verdicts = ruled(spark.read.parquet(f"{folder}/documents.parquet")).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     kept = {r[0]: r[1] for r in verdicts.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()}
     assert kept[1] > 0.99 and kept[0] < 0.5
+
+
+def test_small_groups_lose_their_outliers_too(spark, data_root):
+    random.seed(9)
+    words = [f"{a}{b}" for a in ("ba", "ko", "lime", "ter") for b in ("ra", "n", "sto", "ling", "e")]
+    rows = [(i, " ".join(random.choices(words, k=random.randint(60, 400))), "en", f"s{i % 40}") for i in range(200)]
+    rows += [(1000 + i, " ".join(w + "###|$$$" for w in random.choices(words, k=200)), "en", f"s{i}") for i in range(20)]
+    rows += [(2000, rows[-1][1], "en", "alone"), (2001, rows[-1][1], "xx", "alone"), (300, rows[0][1], "xy", None), (301, rows[1][1], None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in ruled(docs).collect() if r.kept} == {*range(200), 300, 301}
+
+    folder = os.path.join(data_root, "sf0.01")
+    verdicts = ruled(spark.read.parquet(f"{folder}/documents.parquet")).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    kept = {r[0]: r[1] for r in verdicts.where("not base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()}
+    assert kept[1] > 0.99 and kept[0] < 0.2
