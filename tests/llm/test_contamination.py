@@ -55,6 +55,15 @@ def test_leaks_equal_all_windows(spark):
     assert {r.doc_id for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_items_without_an_id_are_found(spark):
+    first, second, third = (" ".join(WORDS[i : i + 20]) for i in (0, 50, 100))
+    docs = spark.createDataFrame([(1, f"{first} and {second} and {third}"), (2, second), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, first), (None, second), (7, third)], "item_id long, text string")
+    got = sorted(((r.doc_id, r.item_id, r.first_word) for r in leaks(docs, items).collect()), key=repr)
+    assert got == [(1, 7, 42), (1, None, 0), (1, None, 21), (2, None, 0)]
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [3]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

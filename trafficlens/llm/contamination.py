@@ -76,7 +76,7 @@ class ItemIndex:
             for length in self.lengths[a:b].tolist():
                 span = min(length - self.size + 1, len(hashes))
                 starts[length].update(range(max(0, place - span + 1), min(place, len(hashes) - span) + 1))
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[tuple[bool, int], tuple[float, int]] = {}
         for length, found in starts.items():
             span = min(length - self.size + 1, len(hashes))
             begins = np.array(sorted(found))
@@ -88,11 +88,12 @@ class ItemIndex:
                     window = Counter(hashes[begin : begin + span].tolist())
                 for at in near:
                     item, own = self.items[at]
+                    key = (item is None, at if item is None else item)
                     both = (window & own).total()
                     similarity = both / (span + own.total() - both)
-                    if similarity >= SIMILARITY and similarity > best.get(item, (0,))[0]:
-                        best[item] = similarity, begin
-        return ((item, *found) for item, found in sorted(best.items()))
+                    if similarity >= SIMILARITY and similarity > best.get(key, (0,))[0]:
+                        best[key] = similarity, begin
+        return ((None if unnamed else item, *found) for (unnamed, item), found in sorted(best.items()))
 
 
 def _indexes(items: list) -> list[ItemIndex]:
@@ -101,7 +102,7 @@ def _indexes(items: list) -> list[ItemIndex]:
     for item, text in items:
         data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
         starts, ends, rows = words(data, np.array([0, len(data)]))
-        if len(starts) and item is not None:
+        if len(starts):
             size = min(SHINGLE, len(starts))
             by_size[size].append((item, len(starts), shingles(run_hashes(data, starts, ends), rows, size)[0]))
     return [ItemIndex(size, found) for size, found in by_size.items()]
@@ -137,7 +138,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     The window reported is the most similar one. Null texts and items without
     words leak nothing; repeated rows of `docs` are reported each; items that
-    share an item_id count as variants of one. A benchmark of any size is
+    share an item_id count as variants of one, and items without an item_id are
+    reported each, with a null. A benchmark of any size is
     searched in blocks of bounded size, each in one pass over `docs`.
     """
     names = ["doc_id", "item_id", "similarity", "first_word"]
