@@ -14,7 +14,9 @@ NESTED = gzip.compress(b"not an archive", mtime=0) + b"\x1f\x8b\x08 WARC/1.1\r\n
 def pages():
     htmls = ["<p>one</p>", "<p>two</p>", "<p>one</p>", None, "", "x" * 300_000, "é漢\r\n\r\nWARC/1.1", NESTED.decode("latin-1"), "<p>one</p>"]
     urls = ["http://a.test/ä b", None, "", "http://a.test/\r\nX: y"]
-    return [(i + 5, urls[i % 4], h) for i, h in enumerate(htmls)] + [(None, None, "no id"), (900, "u", "twice"), (900, "u", "twice")]
+    return [(i + 5, urls[i % 4], h) for i, h in enumerate(htmls)] + [(None, None, "no id"), (900, "u", "twice"), (900, "u", "twice")] + [
+        (901, "u", h) for h in ("<p>one</p>", "<p>two</p>", "a version of its own")
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -68,10 +68,11 @@ def with_first_copy(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     compared; payloads move once.
     """
     pages = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    known = pages.where(F.octet_length("payload") >= least_bytes).select("page_id", F.sha1("payload").alias("digest"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
+    known = pages.where(F.octet_length("payload") >= least_bytes).select("page_id", "digest")
     first = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    again = known.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(again, "page_id", "left")
+    again = known.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    return pages.join(again, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
