@@ -65,6 +65,21 @@ def test_replay_window_reads_only_the_batch_days(spark, sf001):
     assert "dynamicpruningexpression" in plan.lower() or "PartitionFilters: [(date" in plan
 
 
+def test_replay_window_finds_events_without_a_timestamp(spark, sf001):
+    store, folder = tempfile.mkdtemp(prefix="load-"), tempfile.mkdtemp(prefix="lines-")
+    for name in ("page_hits", "cookie_confirmations"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    # Timestamps are taken out for the test.
+    body = F.regexp_replace("body", '"timestamp": ?"[^"]*", ?', "")
+    untimed = T.ingest_lines(spark, sf001).where("delivery_id = 1 and line_no < 5 and body like '%eventId%'").withColumn("body", body)
+    untimed.write.parquet(f"{folder}/ingest_lines.parquet")
+    first = loading.ingest_event_lines(spark, folder, store, replay_window=True).count()
+    later = untimed.withColumn("received_at", F.expr("received_at + interval 400 days"))
+    later.write.mode("overwrite").parquet(f"{folder}/ingest_lines.parquet")
+    assert first > 0
+    assert loading.ingest_event_lines(spark, folder, store, replay_window=True).count() == first
+
+
 def test_load_with_replay_window_matches_full_replay_protection(spark, sf001):
     full = loading.ingest_event_lines(spark, sf001, tempfile.mkdtemp(prefix="load-"))
     windowed = loading.ingest_event_lines(spark, sf001, tempfile.mkdtemp(prefix="load-"), replay_window=True)

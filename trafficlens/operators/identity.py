@@ -105,8 +105,9 @@ def dedupe_events(
     With ``date_col`` (the events' UTC day) only the stored days the batch
     touches are read: a semi-join on the store's partition column, which
     dynamic partition pruning turns into a partition filter. This is exact
-    when a replay keeps its event timestamp, as the tracker's resends do; an
-    event without a timestamp is dated on arrival and may then be stored twice.
+    when a replay keeps its event timestamp, as the tracker's resends do. An
+    event without a timestamp has a null day and may be stored under any, so a
+    batch with such an event is compared with all stored days.
     """
     payload = [c for c in events.columns if c not in order_cols]
     own_key = F.concat(F.lit("\u0000"), F.to_json(F.struct(*order_cols)))
@@ -116,7 +117,7 @@ def dedupe_events(
         .agg(F.min(F.struct(*order_cols, *payload)).alias("_first"))
         .select("_id", *[F.col("_first")[c].alias(c) for c in events.columns])
     )
-    if date_col is not None:
+    if date_col is not None and events.where(_has_id() & F.col(date_col).isNull()).isEmpty():
         days = events.select(F.col(date_col).alias("date")).distinct()
         stored_hits = stored_hits.join(days, "date", "left_semi")
     stored = stored_hits.where(F.col("event_id").isNotNull()).select(F.lower(F.col("event_id")).alias("_id"))

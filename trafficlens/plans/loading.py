@@ -51,14 +51,13 @@ def load_hits(
     ``events`` carry the wire fields, ``seq`` and either ``ts`` or a ``date``
     and ``time``. Replays are dropped against the deployment's fact table in
     ``folder`` and everything already in ``store``; with ``replay_window``
-    only the stored days the batch's events fall on are read (exact when a
-    replay keeps its timestamp). Returns the store's hits with each row's
+    only the stored days the batch's events fall on are read, unless some have
+    no timestamp (exact when a replay keeps its timestamp). Returns the store's hits with each row's
     resolved ``visitor``.
     """
     existing = _stored_hits(spark, folder, store)
     if replay_window:
-        instant = F.coalesce(F.col("ts"), F.col("received_at")) if "received_at" in events.columns else F.col("ts")
-        dated = events.withColumn("_day", utc_date(instant))
+        dated = events.withColumn("_day", utc_date(F.col("ts")))
         fresh = dedupe_events(dated, existing, order_cols, date_col="_day").drop("_day")
     else:
         fresh = dedupe_events(events, existing, order_cols)
