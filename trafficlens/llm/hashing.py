@@ -60,10 +60,10 @@ def text_blocks(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, n
         row = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, row) of every word: runs of bytes other than ASCII white space, within one text."""
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of every word: runs of bytes that aren't in `space`, ASCII white space at first, within one text."""
     solid = np.zeros(len(data) + 1, bool)
-    solid[:-1] = ~SPACE[data]
+    solid[:-1] = ~space[data]
     begins = solid[:-1].copy()
     begins[1:] &= ~solid[:-2]
     first = offsets[:-1][offsets[:-1] < len(data)]
