@@ -88,15 +88,29 @@ class Ranks:
         ordered = phrases.where(F.col("uses") >= least).orderBy("lang", F.desc("uses"), "key").select("key")
         self.all = not least
         self.keys = ordered.toArrow()["key"].to_numpy().view(np.uint64)
+        self._index()
+
+    def _index(self):
+        """Sort the keys, and note where those with the same upper bits start: one or two, as a rule."""
         self.order = np.argsort(self.keys)
+        self.sorted = self.keys[self.order]
+        bits = len(self.keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.sorted >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Rank of each key, -1 if it has none."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.searchsorted(self.keys, keys, sorter=self.order)
-        rank = self.order[np.minimum(at, len(self.keys) - 1)]
-        return np.where(self.keys[rank] == keys, rank, -1)
+        found = np.full(len(keys), -1)
+        upper = (keys >> self.shift).astype(np.int64)
+        at, end = self.starts[upper], self.starts[upper + 1]
+        open_ = np.flatnonzero(at < end)
+        at, end = at[open_], end[open_]
+        while len(open_):
+            same = self.sorted[at] == keys[open_]
+            found[open_[same]] = self.order[at[same]]
+            more = ~same & (at + 1 < end)
+            open_, at, end = open_[more], at[more] + 1, end[more]
+        return found
 
 
 def _cells(left: np.ndarray, right: np.ndarray, rows: Ranks, columns: Ranks) -> Iterator[tuple[np.ndarray, ...]]:
