@@ -33,6 +33,7 @@ from trafficlens.llm.storage import stored
 CELL_BITS = 20
 CELLS = 1 << CELL_BITS
 SLICE = 1 << 14
+SEEN = 1 << 18
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -88,60 +89,75 @@ def _missing(size, percent: int):
     return size * (100 - percent) // 100
 
 
-def _as_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """`docs(doc_id, text_id, text)` as (doc_id, text_id, set_id, n_shingles, first); `first` are the set's rarest."""
-    shared = docs.sparkSession.sparkContext.broadcast(_uses(docs, size))
+def _distinct(found: np.ndarray, owners: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's shingles once, by `order` and hash."""
+    places = np.lexsort((found, *order, owners))
+    found, owners = found[places], owners[places]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])
+    return found[new], owners[new]
+
+
+def _set_ids(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One hash per set, whatever the order of its shingles."""
+    sums, ends = np.r_[np.uint64(0), np.cumsum(mixed(found + np.uint64(1)))], np.cumsum(sizes)
+    return mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+
+
+def _members(docs: DataFrame, size: int) -> DataFrame:
+    """`docs(doc_id, text_id, text)` as (doc_id, text_id, set_id, n_shingles)."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, count, found, owners in _shingled(batch.column("text"), size):
-                order = np.lexsort((found, shared.value[_cell(found)], owners))
-                found, owners = found[order], owners[order]
-                new = np.ones(len(found), bool)
-                new[1:] = (found[1:] != found[:-1]) | (owners[1:] != owners[:-1])
-                found, owners = found[new], owners[new]
-                sizes = np.bincount(owners, minlength=count)
-                starts = np.cumsum(sizes) - sizes
-                sums = np.r_[np.uint64(0), np.cumsum(mixed(found + np.uint64(1)))]
-                ids = mixed(sums[starts + sizes] - sums[starts] + sizes.astype(np.uint64))
-                taken = np.minimum(sizes, _missing(sizes, percent) + 2)
-                place = np.arange(len(found)) - np.repeat(starts, sizes)
-                first = found[place < np.repeat(taken, sizes)].view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(taken)], pa.int32()), pa.array(first))
-                some = batch.slice(row, count)
-                arrays = [some.column("doc_id"), some.column("text_id"), pa.array(ids.view(np.int64)), pa.array(sizes), lists]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_id", "set_id", "n_shingles", "first"])
+                found, owners = _distinct(found, owners)
+                sizes, some = np.bincount(owners, minlength=count), batch.slice(row, count)
+                arrays = [some.column("doc_id"), some.column("text_id"), pa.array(_set_ids(found, sizes)), pa.array(sizes)]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_id", "set_id", "n_shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_id bigint, set_id bigint, n_shingles bigint, first array<bigint>"
+    schema = f"doc_id {kind}, text_id bigint, set_id bigint, n_shingles bigint"
     return stored(docs.mapInArrow(sets, schema), "shingle-sets")
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(set_id, shingles) of the sets in `wanted(doc_id, text_id, set_id)`, read from one document each."""
+def _rarest(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(shingle, set_id, n, at) of the first shingles of each set, the rarest at place 0.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A set that the task met lately is left out, so one with very many copies has few rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_uses(docs, size))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SEEN, np.int64)
         for batch in batches:
-            for row, count, found, owners in _shingled(batch.column("text"), size):
-                order = np.lexsort((found, owners))
-                ends = np.r_[0, np.cumsum(np.bincount(owners, minlength=count))]
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[order].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(row, count), lists], ["set_id", "shingles"])
+            for _, count, found, owners in _shingled(batch.column("text"), size):
+                found, owners = _distinct(found, owners, shared.value[_cell(found)])
+                sizes = np.bincount(owners, minlength=count)
+                ids, at = _set_ids(found, sizes), np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                new = np.zeros(count, bool)
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= (seen[ids & (SEEN - 1)] != ids) | (ids == 0)
+                seen[ids & (SEEN - 1)] = ids
+                taken = at < np.repeat(np.where(new, _missing(sizes, percent) + 2, 0), sizes)
+                owners = owners[taken]
+                arrays = [found[taken].view(np.int64), ids[owners], sizes[owners].astype(np.int32), at[taken].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, arrays)), ["shingle", "set_id", "n", "at"])
 
-    texts = docs.join(wanted, ["doc_id", "text_id"]).select("set_id", "text").dropDuplicates(["set_id"])
-    found = texts.mapInArrow(sets, "set_id bigint, shingles array<bigint>")
-    return stored(found.withColumn("shingles", F.array_distinct("shingles")), "whole-sets")
+    return docs.select("text").mapInArrow(rarest, "shingle bigint, set_id bigint, n int, at int")
 
 
-def _entries(sets: DataFrame, percent: int) -> DataFrame:
+def _entries(lists: DataFrame, percent: int) -> DataFrame:
     """(key, set_id, n, rest, large): what sets have to share to be compared.
 
     `rest` bounds the shingles that a set can have in common with another one if
     `key` is the first thing that they share.
     """
     missing = F.floor(F.col("n") * (100 - percent) / 100).cast("int")
-    lists = sets.select("set_id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("at", "shingle"))
-    lists = lists.withColumn("length", F.count("*").over(Window.partitionBy("shingle"))).where("length > 1")
+    own = Window.partitionBy("shingle")
+    lists = lists.withColumns(
+        {"length": F.count("*").over(own), "low": F.min("set_id").over(own), "high": F.max("set_id").over(own), "largest": F.max("n").over(own)}
+    )
+    lists = lists.where("low < high").drop("low", "high").dropDuplicates(["shingle", "set_id"])
     lists = stored(lists, "inverted-lists")
 
     # Cost by size, in steps of a tenth: pairs that a set's shingles make, or sets in its lists.
@@ -157,8 +173,7 @@ def _entries(sets: DataFrame, percent: int) -> DataFrame:
         "y -> struct(xxhash64(x.shingle, y.shingle) as key, n - y.at + 1 as rest))))"
     )
     pairs = own.select("set_id", "n", F.explode(pairs).alias("pair")).select("pair.key", "set_id", "n", "pair.rest")
-    largest = F.max("n").over(Window.partitionBy("shingle"))
-    scanned = lists.where(F.col("at") <= missing).withColumn("largest", largest).where(F.col("largest") > small)
+    scanned = lists.where((F.col("at") <= missing) & (F.col("largest") > small))
     scanned = scanned.select(F.col("shingle").alias("key"), "set_id", "n", (F.col("n") - F.col("at")).alias("rest"))
     # A pair of small sets that meets in a list has met before, unless it isn't similar.
     return stored(pairs.withColumn("large", F.lit(True)).unionByName(scanned.withColumn("large", F.col("n") > small)), "set-keys")
@@ -169,12 +184,31 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (F.col(f"{a}.large") | F.col(f"{b}.large")) & ((100 + percent) * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n")))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs(a, b)` whose whole sets are similar."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("own"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("others"))
-    both = pairs.join(one, "a").join(other, "b").withColumn("common", F.size(F.array_intersect("own", "others")))
-    return both.where(100 * F.col("common") >= percent * (F.size("own") + F.size("others") - F.col("common"))).select("a", "b")
+def _compared(size: int, percent: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 64):
+                some, sets = batch.slice(at, 64), []
+                for texts in (some.column("own"), some.column("other")):
+                    blocks = [(found, owners + row) for row, _, found, owners in _shingled(texts, size)]
+                    sets.append(_distinct(*map(np.concatenate, zip(*blocks, strict=True))))
+                found, owners = map(np.concatenate, zip(*sets, strict=True))
+                union = np.bincount(_distinct(found, owners)[1], minlength=some.num_rows)
+                common = np.bincount(owners, minlength=some.num_rows) - union
+                yield some.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
+
+    return compare
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of `pairs(a, b)` whose whole sets are similar, read from one document per set."""
+    pairs = stored(pairs, "set-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    one = members.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("one"))
+    same = docs["doc_id"].eqNullSafe(F.col("one.doc_id")) & (docs["text_id"] == F.col("one.text_id"))
+    texts = docs.join(one, same).select("set_id", "text").dropDuplicates(["set_id"])
+    own, other = (texts.select(F.col("set_id").alias(side), F.col("text").alias(name)) for side, name in (("a", "own"), ("b", "other")))
+    return stored(pairs.join(own, "a").join(other, "b").mapInArrow(_compared(size, percent), "a bigint, b bigint"), "set-links")
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -188,19 +222,15 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     a null doc_id stays null. Other columns are ignored.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    members = _as_sets(docs, size, percent)
+    members = _members(docs, size)
     filled = members.where("n_shingles > 0")
-    distinct = filled.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
-    entries = _entries(distinct, percent)
-    wanted = filled.join(entries.select("set_id").distinct(), "set_id", "left_semi").where("doc_id is not null")
-    wanted = wanted.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id")).alias("one")).select("one.*", "set_id")
-    sets = _whole_sets(docs, wanted, size)
+    entries = _entries(_rarest(docs, size, percent), percent)
 
     lead = F.min(F.struct("set_id", "n", "rest", "large")).over(Window.partitionBy("key"))
     led = entries.select(F.struct("set_id", "n", "rest", "large").alias("own"), lead.alias("lead"))
     led = led.where((F.col("own.set_id") != F.col("lead.set_id")) & _may_match("own", "lead", percent))
     led = led.select(F.col("lead.set_id").alias("a"), F.col("own.set_id").alias("b")).distinct()
-    links = stored(_similar(led, sets, percent), "set-links")
+    links = _similar(led, docs, members, size, percent)
 
     groups = connected_components(links)
     left = entries.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -210,7 +240,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
     open_pairs = left.alias("x").join(left.alias("y"), apart & _may_match("x", "y", percent))
     open_pairs = open_pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_similar(open_pairs, sets, percent)))
+    groups = connected_components(links.unionByName(_similar(open_pairs, docs, members, size, percent)))
 
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, F.col("set_id") == F.col("node"), "left")
     first = first.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
