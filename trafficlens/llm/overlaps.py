@@ -12,7 +12,8 @@ at as may be missing from the other set, plus one or two.
    Small sets are compared if they share one of their pairs of listed shingles,
    large ones with all sets in their lists. The size at which a set counts as
    large is where enumerating pairs starts to cost more than scanning lists.
-4. Within a list, sets are first compared with a single one. What is linked then
+4. Within a list, sets are first compared with a single one, the likely original
+   of the others. What is linked then
    needs no comparison among itself, so a group of very many similar texts takes
    about one comparison each. All other pairs are compared by their whole sets.
 """
@@ -211,6 +212,19 @@ def _similar(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, p
     return stored(pairs.join(own, "a").join(other, "b").mapInArrow(_compared(size, percent), "a bigint, b bigint"), "set-links")
 
 
+def _pairs(a: str, b: str, rows: DataFrame) -> DataFrame:
+    low, high = (choose(F.col(f"{a}.set_id"), F.col(f"{b}.set_id")) for choose in (F.least, F.greatest))
+    return rows.select(low.alias("a"), high.alias("b")).distinct()
+
+
+def _open(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """`entries` with their `component`, for keys whose sets aren't all linked yet."""
+    known = entries.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+    key = Window.partitionBy("key")
+    known = known.withColumns({"lowest": F.min("component").over(key), "highest": F.max("component").over(key)})
+    return stored(known.where("lowest < highest").select(*entries.columns, "component"), "open-keys")
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of `docs(doc_id, text, ...)`.
 
@@ -226,21 +240,16 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     filled = members.where("n_shingles > 0")
     entries = _entries(_rarest(docs, size, percent), percent)
 
-    lead = F.min(F.struct("set_id", "n", "rest", "large")).over(Window.partitionBy("key"))
-    led = entries.select(F.struct("set_id", "n", "rest", "large").alias("own"), lead.alias("lead"))
-    led = led.where((F.col("own.set_id") != F.col("lead.set_id")) & _may_match("own", "lead", percent))
-    led = led.select(F.col("lead.set_id").alias("a"), F.col("own.set_id").alias("b")).distinct()
-    links = _similar(led, docs, members, size, percent)
+    # In each list, the set with the fewest rare shingles of its own is likely to be what others were copied from.
+    fields = F.struct((F.col("n") - F.col("rest")).alias("own"), "set_id", "n", "rest", "large")
+    led = entries.select(fields.alias("one"), F.min(fields).over(Window.partitionBy("key")).alias("lead"))
+    led = led.where((F.col("one.set_id") != F.col("lead.set_id")) & _may_match("one", "lead", percent))
+    links = _similar(_pairs("one", "lead", led), docs, members, size, percent)
 
-    groups = connected_components(links)
-    left = entries.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
-    key = Window.partitionBy("key")
-    left = left.withColumns({"low": F.min("component").over(key), "high": F.max("component").over(key)}).where("low < high")
-    left = stored(left.select("key", "set_id", "n", "rest", "large", "component"), "open-keys")
+    open_ = _open(entries, connected_components(links))
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-    open_pairs = left.alias("x").join(left.alias("y"), apart & _may_match("x", "y", percent))
-    open_pairs = open_pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_similar(open_pairs, docs, members, size, percent)))
+    apart = open_.alias("x").join(open_.alias("y"), apart & _may_match("x", "y", percent))
+    groups = connected_components(links.unionByName(_similar(_pairs("x", "y", apart), docs, members, size, percent)))
 
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(groups, F.col("set_id") == F.col("node"), "left")
     first = first.select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
