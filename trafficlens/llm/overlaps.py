@@ -11,11 +11,11 @@ at as may be missing from the other set, plus one or two.
 3. An inverted list per shingle names the sets that have it among their first.
    Small sets are compared if they share one of their pairs of listed shingles,
    large ones with all sets in their lists. The size at which a set counts as
-   large is where enumerating pairs starts to cost more than scanning lists.
+   large is where enumerating pairs starts to cost more rows than scanning lists.
 4. Within a list, sets are first compared with a single one, the likely original
-   of the others. What is linked then
-   needs no comparison among itself, so a group of very many similar texts takes
-   about one comparison each. All other pairs are compared by their whole sets.
+   of the others. What is linked then needs no comparison among itself, so a group
+   of very many similar texts takes about one comparison each. All other pairs
+   are compared by their whole sets.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ CELL_BITS = 20
 CELLS = 1 << CELL_BITS
 SLICE = 1 << 14
 SEEN = 1 << 18
+SCANS = 3
 
 
 def _cell(hashes: np.ndarray) -> np.ndarray:
@@ -161,9 +162,10 @@ def _entries(lists: DataFrame, percent: int) -> DataFrame:
     lists = lists.where("low < high").drop("low", "high").dropDuplicates(["shingle", "set_id"])
     lists = stored(lists, "inverted-lists")
 
-    # Cost by size, in steps of a tenth: pairs that a set's shingles make, or sets in its lists.
+    # Rows by size, in steps of a tenth: pairs that a set's shingles make, or entries that are
+    # compared, at most SCANS times each however long their list is.
     step = F.floor(F.log(1.1, "n")).alias("step")
-    costs = lists.groupBy(step).agg(F.sum((missing + 1) / 2), F.sum("length"), F.max("n")).orderBy("step").collect()
+    costs = lists.groupBy(step).agg(F.sum((missing + 1) / 2), F.sum(F.least("length", F.lit(SCANS))), F.max("n")).orderBy("step").collect()
     totals = [sum(pairs for _, pairs, *_ in costs[:i]) + sum(scans for *_, scans, _ in costs[i:]) for i in range(len(costs) + 1)]
     small = max((n for *_, n in costs[: int(np.argmin(totals))]), default=0)
 
