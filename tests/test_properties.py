@@ -104,7 +104,7 @@ def test_filters_reach_the_scan(spark, sf001):
 
 def test_date_filters_prune_stored_days(spark, sf001):
     store = tempfile.mkdtemp(prefix="store-")
-    S.append_hits(T.page_hits(spark, sf001).where(F.col("date") < F.lit(dt.date(2023, 3, 1))), store)
+    S.append(spark, store, hits=T.page_hits(spark, sf001).where(F.col("date") < F.lit(dt.date(2023, 3, 1))))
     hits = S.read_hits(spark, store).where(F.col("date") == F.lit(dt.date(2023, 2, 1)))
     text = plan_text(hits)
     assert "PartitionFilters: [isnotnull(date" in text

@@ -59,19 +59,40 @@ def test_rerunning_a_drained_stream_adds_nothing(spark, sf001):
 
 
 def test_batches_that_wrote_no_rows_read_as_empty(spark, sf001):
-    import os
-
     from pyspark.sql import functions as F
 
+    from trafficlens.sources import store as S
     from trafficlens.sources import tables as T
-    from trafficlens.streaming import jobs as J
 
     store = work()
     hits = T.page_hits(spark, sf001).limit(5)
-    J._write_batch(hits.where(F.lit(False)), os.path.join(store, "hits"), 0, partition_by="date")
-    assert J.read_store_hits(spark, store).isEmpty()
-    J._write_batch(hits, os.path.join(store, "hits"), 1, partition_by="date")
-    assert J.read_store_hits(spark, store).count() == 5
+    S.append(spark, store, hits=hits.where(F.lit(False)))
+    assert S.read_hits(spark, store).isEmpty()
+    S.append(spark, store, hits=hits)
+    assert S.read_hits(spark, store).count() == 5
+
+
+def test_streams_of_many_batches_equal_batch_jobs(spark, sf001, monkeypatch):
+    """Deliveries arrive as files of their own, are taken one by one, and small files are merged in between."""
+    import os
+
+    from trafficlens.sources import store as S
+    from trafficlens.sources import tables as T
+    from trafficlens.streaming import jobs as J
+
+    monkeypatch.setattr(J, "COMPACT_EVERY", 2)
+    base = work()
+    landing = os.path.join(base, "landing")
+    lines = T.ingest_lines(spark, sf001)
+    edges = [None, *lines.selectExpr("unix_seconds(received_at) at").approxQuantile("at", [0.3, 0.7], 0.01), None]
+    for low, high in zip(edges, edges[1:]):
+        some = lines.where(f"unix_seconds(received_at) >= {low or 0}" + (f" and unix_seconds(received_at) < {high}" if high else ""))
+        some.coalesce(1).write.mode("append").parquet(landing)
+    J.dedupe_stream(spark, landing, T.page_hits(spark, sf001), f"{base}/ids", f"{base}/ids-state", max_files_per_trigger=1)
+    assert same(J.read_kept(spark, f"{base}/ids"), ingest.dedupe_new_events(spark, sf001))
+    J.ingest_stream(spark, landing, T.page_hits(spark, sf001), f"{base}/store", f"{base}/state", max_files_per_trigger=1)
+    want = loading.ingest_event_lines(spark, sf001, work()).drop("visitor")
+    assert same(S.read_hits(spark, f"{base}/store"), want)
 
 
 def test_daily_visitors_stream_counts_confirmations_that_arrive_between_batches(spark):

@@ -17,6 +17,16 @@ CATALOGUE = [
     ("Mozilla/5.0 (Windows NT 10.0) Chrome/120.0 Safari/537.36 Edg/120.0", "Edg", "browser", "Windows", 1, "client"),
     ("Mozilla/5.0 (Linux; Android 13) SamsungBrowser/23.0 Chrome/115.0 Mobile Safari/537.36", "SamsungBrowser", "browser", "Android", 1, "client"),
     ("Mozilla/5.0 (compatible; Examplebot/2.1; +http://example.com/bot.html)", "Examplebot", "bot", None, 1, "client"),
+    ("Mozilla/5.0 (Linux; Android 6.0.1; Pocket 5 Build/M2) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0 Mobile Safari/537.36 "
+     "(compatible; Findbot/2.1; +http://find.example/bot)", "Findbot", "bot", "Android", 1, "client"),
+    ("Mozilla/5.0 AppleWebKit/537.36 (KHTML, like Gecko; compatible; seekbot/2.0; +http://seek.example/bot) Chrome/120.0 Safari/537.36",
+     "seekbot", "bot", None, 1, "client"),
+    ("Mozilla/5.0 AppleWebKit/537.36 (KHTML, like Gecko; compatible; ReadBot/1.1; +https://read.example/bot)", "ReadBot", "bot", None, 1, "client"),
+    ("Mozilla/5.0 (Macintosh; Intel Mac OS X 10_15) AppleWebKit/605.1 (KHTML, like Gecko) Version/13.1 Safari/605.1 (Pearbot/0.1; +http://pear.example)",
+     "Pearbot", "bot", "macOS", 1, "client"),
+    ("Mozilla/5.0 (Linux; Android 9; Pocket Build/9) AppleWebKit/537.36 Chrome/99.0 Mobile Safari/537.36", "Chrome", "browser", "Android", 1, "client"),
+    ("Mozilla/5.0 (Windows NT 10.0; WOW64; Trident/7.0; rv:11.0) like Gecko", "MSIE", "browser", "Windows", 1, "client"),
+    ("Mozilla/5.0 (compatible; MSIE 10.0; Windows NT 6.2; Trident/6.0)", "MSIE", "browser", "Windows", 1, "client"),
     ("Mozilla/5.0", None, "browser", None, 1, "client"),
     ("Example Robot/1.0", "Example Robot", "bot", None, 1, "client"),
     ("curl/8.4.0", "curl", "bot", None, 1, "client"),

@@ -3,10 +3,11 @@
 A user agent is a list of products, ``name/version``, with comments in
 parentheses. The client is named by what it says about itself:
 
-- an automated client that poses as a browser names itself in a comment, after
-  the word ``compatible``;
+- an automated client that poses as a browser names itself in one of the comments,
+  after the word ``compatible``, however many browsers it lists besides;
 - a browser lists the engine and the browsers it resembles along with itself, so
-  the least common of its products is its own;
+  the least common of its products is its own; if all are common, a product
+  in a comment tells more;
 - any other client starts with its name, in one or more plain words.
 """
 
@@ -23,6 +24,12 @@ FLAGS = "(?iUd)"
 SHARED_PRODUCTS = ("Firefox", "Chrome", "Safari", "Gecko", "AppleWebKit", "Version", "Mobile", "Mozilla")
 COMMENT = r"\(([^()]*)\)"
 PRODUCT = r"(?<![^\s;,])(\p{L}[^\s/();,]*)/"
+# What follows the word `compatible` in a comment, without its version.
+COMPATIBLE = r"(?i)[(;]\s*compatible\s*;\s*(\p{L}[^;()/]*?)\s*(?:/|\sv?\d|[;)])"
+# A product with its version as one part of a comment; `Build` names a device's software.
+COMMENT_PRODUCT = r"[(;]\s*(?!Build/)(\p{L}[^\s/();,:]*)/\d"
+# Engines whose only product names them instead of their browser.
+ENGINES = {"Trident": "MSIE"}
 UUID = r"^[0-9A-Fa-f-]{36}$"
 PLAIN_WORD = r"^\p{L}[\p{L}\p{M}._%-]*$"
 # Parts of words by which automated clients call themselves, and signs of a contact address.
@@ -85,19 +92,15 @@ def _first(values: Column, test) -> Column:
     return F.get(F.filter(values, test), 0)
 
 
-def _says_compatible(text: Column) -> Column:
-    """The name given after ``compatible`` in the first comment, without its version."""
-    parts = F.transform(F.split(F.regexp_extract(text, COMMENT, 1), ";"), lambda part: F.trim(part))
-    named = F.when(F.lower(F.get(parts, 0)) == "compatible", F.get(parts, 1))
-    return F.trim(F.substring_index(named, "/", 1))
-
-
 def _own_product(text: Column) -> Column:
-    """The product that tells most: one that browsers don't share, else the most telling shared one."""
+    """The product that tells most: one that browsers don't share, one in a comment, or the most telling shared one."""
     products = F.regexp_extract_all(F.regexp_replace(text, COMMENT, " "), F.lit(PRODUCT), F.lit(1))
     shared = F.array(*map(F.lit, SHARED_PRODUCTS[:-1]))
     own = _first(products, lambda name: ~name.isin(*SHARED_PRODUCTS) & ~name.rlike(UUID))
-    return F.coalesce(own, _first(shared, lambda name: F.array_contains(products, name)))
+    commented = blank_to_null(F.regexp_extract(text, COMMENT_PRODUCT, 1))
+    for engine, browser in ENGINES.items():
+        commented = F.when(commented == engine, browser).otherwise(commented)
+    return F.coalesce(own, commented, _first(shared, lambda name: F.array_contains(products, name)))
 
 
 def _leading_words(text: Column) -> Column:
@@ -115,7 +118,7 @@ def agent(user_agent: Column, unquoted: Column | None = None) -> Column:
     text = dequote(user_agent) if unquoted is None else unquoted
     product = _own_product(text)
     return F.when(
-        text.startswith("Mozilla/"), F.coalesce(blank_to_null(_says_compatible(text)), product)
+        text.startswith("Mozilla/"), F.coalesce(blank_to_null(F.regexp_extract(text, COMPATIBLE, 1)), product)
     ).otherwise(F.coalesce(blank_to_null(_leading_words(text)), product))
 
 

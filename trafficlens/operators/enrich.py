@@ -100,6 +100,24 @@ def with_time_split(events: DataFrame, now_col: str | None = None) -> DataFrame:
     return events.withColumn("date", utc_date(instant)).withColumn("time", utc_time(instant))
 
 
+def derived_anew(hits: DataFrame) -> DataFrame:
+    """Stored views with client, type, system, referrer and reader count by the present rules.
+
+    New values replace stored ones, NULL too. Two things can't be derived from a
+    stored view: a type `feed` may rest on the content type, and stays; a reader count that
+    the table can't hold keeps the stored one. The visitor id stays, since it may be a cookie.
+    """
+    readers = A.subscriber_count(F.col("user_agent"))
+    named = hits.withColumn("agent", A.agent(F.col("user_agent")))
+    kind = F.when(F.col("type") == "feed", F.col("type")).otherwise(A.client_type(F.col("user_agent"), F.col("agent")))
+    return named.withColumns({
+        "type": kind,
+        "os": A.operating_system(F.col("user_agent")),
+        "ref_domain": A.referrer_domain(F.col("referrer")),
+        "mult": F.when(readers < 2**31, readers.cast("int")).otherwise(F.col("mult")),
+    })
+
+
 # Columns of the stored fact table, in order.
 HIT_COLUMNS = (
     "event_id", "date", "time", "host", "path", "query", "ip", "user_agent", "referrer", "type",

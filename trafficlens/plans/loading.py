@@ -2,8 +2,8 @@
 
 Both jobs follow the same order: collect the cookie confirmations first (a
 confirmation counts even when its own event is a replay), then enrich, drop
-replays against every stored event id, and append. Confirmations are written
-before hits, and both appends are safe to repeat for events with ids.
+replays against every stored event id, and append. Confirmations and hits become
+visible together, so a load that was stopped can be repeated.
 """
 
 from __future__ import annotations
@@ -23,20 +23,6 @@ from trafficlens.sources import tables as T
 from trafficlens.sources import wire
 
 
-def _stored_hits(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    base = T.page_hits(spark, folder)
-    if S.has_table(spark, S.hits_path(store)):
-        base = base.unionByName(S.read_hits(spark, store))
-    return base
-
-
-def _stored_confirmations(spark: SparkSession, folder: str, store: str) -> DataFrame:
-    base = T.confirmations(spark, folder)
-    if S.has_table(spark, S.confirmations_path(store)):
-        base = base.unionByName(S.read_confirmations(spark, store))
-    return base
-
-
 def load_hits(
     spark: SparkSession,
     events: DataFrame,
@@ -55,16 +41,18 @@ def load_hits(
     no timestamp (exact when a replay keeps its timestamp). Returns the store's hits with each row's
     resolved ``visitor``.
     """
-    existing = _stored_hits(spark, folder, store)
+    known = T.page_hits(spark, folder)
     if replay_window:
+        existing = known.unionByName(S.read_hits(spark, store))
         dated = events.withColumn("_day", utc_date(F.col("ts")))
         fresh = dedupe_events(dated, existing, order_cols, date_col="_day").drop("_day")
     else:
+        existing = known.select("event_id").unionByName(S.ids_like(spark, store, events))
         fresh = dedupe_events(events, existing, order_cols)
     hits = E.to_hits(fresh, now_col="received_at" if "received_at" in events.columns else None)
-    S.append_confirmations(confirmations, store)
-    S.append_hits(hits, store)
-    return with_visitor(S.read_hits(spark, store), _stored_confirmations(spark, folder, store))
+    S.append(spark, store, hits=hits, confirmations=confirmations)
+    confirmed = T.confirmations(spark, folder).unionByName(S.read_confirmations(spark, store))
+    return with_visitor(S.read_hits(spark, store), confirmed)
 
 
 def load_access_log_hits(
@@ -114,27 +102,56 @@ def materialize_stitched_hits(spark: SparkSession, folder: str, output: str | No
     )
 
 
+def start_store(spark: SparkSession, folder: str, store: str) -> None:
+    """Fill an empty store with the deployment's fact table and confirmations."""
+    if S.is_empty(spark, store):
+        S.append(spark, store, hits=T.page_hits(spark, folder), confirmations=T.confirmations(spark, folder))
+
+
+def add_lines(spark: SparkSession, lines: DataFrame, store: str) -> None:
+    """Add delivered lines to a store: new events, all confirmations, and rejected lines it doesn't hold yet."""
+    held = S.read(spark, store, "quarantine").select("delivery_id", "line_no")
+    rejected = wire.rejected_lines(lines).join(held, ["delivery_id", "line_no"], "left_anti")
+    events = wire.with_arrival_seq(wire.read_event_lines(lines))
+    confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(F.col("uniq").alias("cookie"), "seq")
+    fresh = dedupe_events(events, S.ids_like(spark, store, events), ARRIVAL_ORDER)
+    hits = E.to_hits(fresh, now_col="received_at")
+    S.append(spark, store, hits=hits, confirmations=confirmations, quarantine=rejected)
+
+
 def report_after_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the delivered lines, then report daily traffic per site from the store, old and new rows together.
 
-    A store without hits starts as the deployment's fact table and confirmations.
-    Rejected lines are set aside in ``store/quarantine`` with the reason. Loading
+    An empty store starts as the deployment's fact table and confirmations.
+    Rejected lines are set aside in the store's quarantine with the reason. Loading
     the same lines again adds no hit that has an event id.
     """
     target = store or scratch_path(spark, "store")
-    if not S.has_table(spark, S.hits_path(target)):
-        S.append_confirmations(T.confirmations(spark, folder), target)
-        S.append_hits(T.page_hits(spark, folder), target)
-    lines = T.ingest_lines(spark, folder)
-    wire.append_quarantine(spark, wire.rejected_lines(lines), f"{target}/quarantine")
-    events = wire.with_arrival_seq(wire.read_event_lines(lines))
-    confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(F.col("uniq").alias("cookie"), "seq")
-    fresh = dedupe_events(events, S.read_hits(spark, target), ARRIVAL_ORDER)
-    S.append_confirmations(confirmations, target)
-    S.append_hits(E.to_hits(fresh, now_col="received_at"), target)
+    start_store(spark, folder, target)
+    add_lines(spark, T.ingest_lines(spark, folder), target)
     return site_traffic(S.read_hits(spark, target), S.read_confirmations(spark, target), T.page_hits(spark, folder))
 
 
+def reenrich_stored_hits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Derive client, type, system, referrer and reader count of all stored views anew, after a change of rules.
+
+    An empty store starts as the deployment's fact table. Readers see the old
+    values until all views are written; running it again changes nothing.
+    """
+    target = store or scratch_path(spark, "store")
+    start_store(spark, folder, target)
+    S.rewrite(spark, target, "hits", E.derived_anew)
+    return S.read_hits(spark, target).select("seq", "date", "type", "agent", "os", "ref_domain", "mult", "uniq")
+
+
+def compact_stored_hits(spark: SparkSession, store: str) -> DataFrame:
+    """Merge the store's small files; per day, its views and the files that readers open before and after."""
+    before = S.files_by_part(spark, store).groupBy("part").agg(F.count("*").alias("files_before"))
+    S.compact(spark, store)
+    after = S.files_by_part(spark, store).groupBy("part").agg(F.sum("rows").alias("views"), F.count("*").alias("files_after"))
+    return after.join(before, "part").select(F.col("part").cast("date").alias("date"), "views", "files_before", "files_after")
+
+
 def site_traffic(hits: DataFrame, confirmations: DataFrame, before: DataFrame) -> DataFrame:
     """(host, date, views, new_views, returning_visitors, visitors); new views are those that ``before`` lacks."""
     day = ["host", "date"]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.operators.identity import with_visitor
 from trafficlens.schema import CAPTURED
 from trafficlens.session import scratch_path
+from trafficlens.sources import store as S
 from trafficlens.sources import tables as T
 from trafficlens.streaming import jobs as J
 
@@ -54,7 +55,7 @@ def stream_stitch(spark: SparkSession, folder: str, work: str | None = None) ->
     """Stored views with visitors revised by stored confirmations and those arriving on the stream."""
     store, checkpoint = _work(spark, "stream-stitch", work)
     J.stitch_stream(spark, T.table_path(folder, "ingest_lines"), store, checkpoint)
-    confirmations = T.confirmations(spark, folder).unionByName(J.read_store_confirmations(spark, store))
+    confirmations = T.confirmations(spark, folder).unionByName(S.read_confirmations(spark, store))
     return with_visitor(T.page_hits(spark, folder), confirmations).select("seq", "set_cookie", "uniq", "visitor")
 
 
@@ -81,7 +82,7 @@ def stream_ingest_event_lines(spark: SparkSession, folder: str, work: str | None
     store, checkpoint = _work(spark, "stream-ingest", work)
     J.ingest_stream(spark, T.table_path(folder, "ingest_lines"), T.page_hits(spark, folder), store, checkpoint,
                     max_files_per_trigger=FILES_PER_BATCH)
-    confirmations = T.confirmations(spark, folder).unionByName(J.read_store_confirmations(spark, store))
-    return with_visitor(J.read_store_hits(spark, store), confirmations).withColumn(
+    confirmations = T.confirmations(spark, folder).unionByName(S.read_confirmations(spark, store))
+    return with_visitor(S.read_hits(spark, store), confirmations).withColumn(
         "date", F.col("date").cast("date")
     )

@@ -57,6 +57,9 @@ HITS = _struct(
 # One row per second visit that confirmed a cookie.
 CONFIRMATIONS = _struct(("cookie", StringType()), ("seq", LongType()))
 
+# Ids of stored events, with the bucket of the index that holds them.
+EVENT_IDS = _struct(("event_id", StringType()), ("bucket", IntegerType()))
+
 # Raw tracker lines as delivered to the ingest endpoint.
 INGEST_LINES = _struct(
     ("delivery_id", LongType()),

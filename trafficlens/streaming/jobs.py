@@ -2,7 +2,8 @@
 
 Each job runs a query until its source is drained (``availableNow``) or, with
 ``trigger_seconds``, keeps running on a processing-time trigger. Results land
-in ``output`` under folders keyed by batch id; the readers below combine them.
+in ``output`` under folders keyed by batch id, which the readers below combine, or
+in a fact store, which knows the batches it holds.
 """
 
 from __future__ import annotations
@@ -11,10 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from trafficlens.operators import capture as CAP
-from trafficlens.schema import HITS
 from trafficlens.operators import enrich as E
 from trafficlens.operators.breakdowns import top_with_others
 from trafficlens.operators.identity import dedupe_events, visitors_seen
@@ -25,6 +24,8 @@ from trafficlens.streaming.sources import read_stream
 
 # Order in which delivered lines arrived.
 ARRIVAL_ORDER = ["received_at", "delivery_id", "line_no"]
+# Micro-batches between two merges of the store's small files.
+COMPACT_EVERY = 20
 # State store for the unbounded keyed state of the streaming aggregations.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -103,28 +104,35 @@ def validate_stream(spark: SparkSession, lines_path: str, output: str, checkpoin
 # --- replay protection and loading ---------------------------------------------
 
 
-def _kept_ids(spark: SparkSession, base: str, before: int) -> DataFrame:
-    kept = read_batches(spark, base, "delivery_id bigint, line_no int, event_id string, batch int", before)
-    return kept.select(F.col("event_id"))
+def _know(spark: SparkSession, store: str, hits: DataFrame) -> None:
+    """Enter the ids of a fact table outside the store into the store's index, once."""
+    if not S.is_committed(spark, store, "known", 0):
+        S.append(spark, store, ("known", 0), event_ids=S.event_ids(hits))
 
 
 def dedupe_stream(spark: SparkSession, lines_path: str, hits: DataFrame, output: str, checkpoint: str,
                   trigger_seconds=None, max_files_per_trigger: int | None = None):
     """Keep each event id once, however late or often it is resent.
 
-    Each batch drops ids already stored in ``hits`` or kept by an earlier
-    batch (the sink itself is the state), then the first line per id within
-    the batch wins.
+    Each batch drops ids already stored in ``hits`` or kept by an earlier batch,
+    then the first line per id within the batch wins. An index in ``output`` holds
+    these ids by hash, so a batch opens only the buckets that its own ids fall into.
     """
     stream = read_stream(spark, lines_path, "ingest_lines", max_files_per_trigger)
-    kept_base = os.path.join(output, "kept")
+    _know(spark, output, hits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = wire.read_event_lines(batch).select(*ARRIVAL_ORDER, "event_id")
-        earlier = _kept_ids(spark, kept_base, batch_id)
-        stored = hits.select("event_id").unionByName(earlier)
-        kept = dedupe_events(events, stored, ARRIVAL_ORDER)
-        _write_batch(kept.select("delivery_id", "line_no", "event_id"), kept_base, batch_id)
+        if S.is_committed(spark, output, "dedupe", batch_id):
+            return
+        events = wire.read_event_lines(batch).select(*ARRIVAL_ORDER, "event_id").persist()
+        try:
+            kept = dedupe_events(events, S.ids_like(spark, output, events), ARRIVAL_ORDER)
+            _write_batch(kept.select("delivery_id", "line_no", "event_id"), os.path.join(output, "kept"), batch_id)
+            kept = spark.read.schema("event_id string").parquet(batch_folder(os.path.join(output, "kept"), batch_id))
+            S.append(spark, output, ("dedupe", batch_id), event_ids=S.event_ids(kept))
+        finally:
+            events.unpersist()
+        _compact_at_times(spark, output, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _run(writer, trigger_seconds)
@@ -136,67 +144,53 @@ def read_kept(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _compact_at_times(spark: SparkSession, store: str, batch_id: int) -> None:
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        S.compact(spark, store)
+
+
+def _confirmations(events: DataFrame) -> DataFrame:
+    return events.where(F.col("second_visit") & (F.col("uniq") != "")).select(F.col("uniq").alias("cookie"), "seq")
+
+
 def ingest_stream(spark: SparkSession, lines_path: str, hits: DataFrame, store: str, checkpoint: str,
                   trigger_seconds=None, max_files_per_trigger: int | None = None):
     """Load wire lines continuously into the store in bounded micro-batches.
 
     Per batch: rejected lines go to quarantine; confirmations of valid lines
-    (replays included) are appended; events not yet stored (against ``hits``
-    and every earlier batch) are enriched and appended partitioned by day.
+    (replays included) are appended; events not yet stored (in ``hits`` or by an
+    earlier batch) are enriched and appended by day. All of a batch becomes visible
+    at once. Every COMPACT_EVERY batches, small files are merged.
     """
     stream = read_stream(spark, lines_path, "ingest_lines", max_files_per_trigger)
-    hits_base = os.path.join(store, "hits")
-    conf_base = os.path.join(store, "confirmations")
-    quarantine_base = os.path.join(store, "quarantine")
+    _know(spark, store, hits)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if S.is_committed(spark, store, "ingest", batch_id):
+            return
         checked = wire.check_lines(batch).persist()
         try:
-            _write_batch(checked.where(~F.col("is_valid")).select("delivery_id", "line_no", "body", "reason"),
-                         quarantine_base, batch_id)
             events = wire.with_arrival_seq(wire.decode_events(checked))
-            confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
-                F.col("uniq").alias("cookie"), "seq"
-            )
-            _write_batch(confirmations, conf_base, batch_id)
-            earlier = read_batches(spark, hits_base, "event_id string, batch int, date date", batch_id)
-            stored = hits.select("event_id").unionByName(earlier.select("event_id"))
-            fresh = dedupe_events(events, stored, ARRIVAL_ORDER)
-            _write_batch(E.to_hits(fresh, now_col="received_at"), hits_base, batch_id, partition_by="date")
+            fresh = dedupe_events(events, S.ids_like(spark, store, events), ARRIVAL_ORDER)
+            S.append(spark, store, ("ingest", batch_id), quarantine=checked.where(~F.col("is_valid")),
+                     confirmations=_confirmations(events), hits=E.to_hits(fresh, now_col="received_at"))
         finally:
             checked.unpersist()
+        _compact_at_times(spark, store, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _run(writer, trigger_seconds)
 
 
-def read_store_hits(spark: SparkSession, store: str) -> DataFrame:
-    base = os.path.join(store, "hits")
-    if not S.has_table(spark, base):
-        return spark.createDataFrame([], HITS)
-    batched = StructType([*HITS.fields, StructField("batch", IntegerType())])
-    df = spark.read.schema(batched).option("basePath", base).parquet(base)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in HITS.fields])
-
-
-def read_store_confirmations(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, os.path.join(store, "confirmations"), "cookie string, seq bigint, batch int").select(
-        "cookie", "seq"
-    )
-
-
 def stitch_stream(spark: SparkSession, lines_path: str, store: str, checkpoint: str, trigger_seconds=None,
                   max_files_per_trigger: int | None = None):
     """Append each batch's cookie confirmations to the store; stitching applies them on read."""
     stream = read_stream(spark, lines_path, "ingest_lines", max_files_per_trigger)
-    conf_base = os.path.join(store, "confirmations")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = wire.with_arrival_seq(wire.read_event_lines(batch))
-        confirmations = events.where(F.col("second_visit") & (F.col("uniq") != "")).select(
-            F.col("uniq").alias("cookie"), "seq"
-        )
-        _write_batch(confirmations, conf_base, batch_id)
+        S.append(spark, store, ("stitch", batch_id), confirmations=_confirmations(events))
+        _compact_at_times(spark, store, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _run(writer, trigger_seconds)
