@@ -53,3 +53,12 @@ def test_empty_table_and_round_trip(spark, path):
     back = decoded(encoded(docs, tokenizer), tokenizer)
     assert sorted(r.text for r in back.collect()) == ["", "", "a text"]
     assert encoded(docs.limit(0), tokenizer).count() == 0
+
+
+def test_long_texts_without_spaces_are_not_remembered(path):
+    with open(path) as file:
+        tokenizer = Tokenizer(file.read())
+    chance = random.Random(2)
+    texts = ["".join(chr(chance.randrange(0x4E00, 0x9FA0)) for _ in range(5000)) for _ in range(20)]
+    assert [tokenizer.decode(tokenizer.encode(text)) for text in texts] == texts
+    assert max(map(len, [*tokenizer.words, *tokenizer.chunks, ""])) <= 41

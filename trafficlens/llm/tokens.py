@@ -32,7 +32,9 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 STATES_MOST = 400_000
-WORDS_MOST = 400_000
+# Words are remembered up to this length and number, which bounds their memory; longer ones seldom come again.
+WORD_LENGTH = 40
+WORDS_MOST = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -139,7 +141,9 @@ class Tokenizer:
             token, length = self.last[lasts[at - 1]]
             ids.append(token)
             at -= length
-        ids = self.words[word] = array("i", reversed(ids)).tobytes()
+        ids = array("i", reversed(ids)).tobytes()
+        if len(word) <= WORD_LENGTH:
+            self.words[word] = ids
         return ids
 
     def _split(self, text: str) -> bytes:
@@ -152,7 +156,9 @@ class Tokenizer:
             return None
         if len(self.chunks) > WORDS_MOST:
             self.chunks.clear()
-        ids = self.chunks[chunk] = self._split(" " + chunk)
+        ids = self._split(" " + chunk)
+        if len(chunk) <= WORD_LENGTH:
+            self.chunks[chunk] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
