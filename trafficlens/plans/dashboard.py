@@ -218,36 +218,58 @@ def dashboard(
     return out
 
 
+def _section(name: str, df: DataFrame, item=None, day=None, rank=None, count=None, label=None) -> DataFrame:
+    """A table as rows of the long page; cells that aren't given are NULL."""
+    cells = {"item": (item, "string"), "day": (day, "date"), "rank": (rank, "int"), "count": (count, "bigint"), "label": (label, "string")}
+    columns = [(F.lit(None) if cell is None else cell).cast(kind).alias(column) for column, (cell, kind) in cells.items()]
+    return df.select(F.lit(name).alias("section"), *columns)
+
+
+# Titles of the breakdown tables as drawn on the page.
+TITLES = {
+    "top_paths": "Paths",
+    "top_queries": "Queries",
+    "top_referrers": "Referrers",
+    "top_browsers": "Browsers",
+    "top_feed_readers": "RSS Readers",
+    "top_scrapers": "Scrapers",
+}
+
+
+def sections(report: dict[str, DataFrame]) -> DataFrame:
+    """The page as it is drawn: titles, labels, and each range with its last day as label."""
+    last_day = F.col("end_date").cast("string")
+    item, day, rank, count, label = (F.col(c) for c in ("label", "start_date", "rank", "count", "label"))
+    out = _section("headline", report["headline"], F.col("title"), None, F.col("position"), F.col("value"), label)
+    parts = [
+        _section("timeline", report["timeline"], F.col("type"), F.col("date"), None, F.col("visitors"), B.compact_count(F.col("visitors"))),
+        _section("years", report["years"], item, day, None, F.col("selected").cast("int"), last_day),
+        _section("months", report["drill"].where("kind = 'month'"), item, day, None, None, last_day),
+        _section("hosts", report["hosts"], F.col("host"), None, rank),
+        *[_section(title, report[name], F.col("value"), None, rank, count, label) for name, title in TITLES.items()],
+    ]
+    for part in parts:
+        out = out.unionByName(part)
+    return out
+
+
 def flatten(report: dict[str, DataFrame]) -> DataFrame:
     """All dashboard tables as one long table (section, item, day, rank, count, label)."""
-
-    def shape(section, df, item, day, rank, count, label):
-        return df.select(
-            F.lit(section).alias("section"),
-            item.cast("string").alias("item"),
-            day.cast("date").alias("day"),
-            rank.cast("int").alias("rank"),
-            count.cast("bigint").alias("count"),
-            label.cast("string").alias("label"),
-        )
-
-    none = F.lit(None)
+    bounds, years = report["date_bounds"], report["years"]
+    value, rank, count, label, start = (F.col(c) for c in ("value", "rank", "count", "label", "start_date"))
     parts = [
-        shape("headline", report["headline"], F.col("title"), none, F.col("position"), F.col("value"), F.col("label")),
-        shape("timeline", report["timeline"], F.col("type"), F.col("date"), none, F.col("visitors"), F.col("scaled")),
-        shape("date_bounds", report["date_bounds"], F.lit("min"), F.col("min_date"), none, none, none),
-        shape("date_bounds", report["date_bounds"], F.lit("max"), F.col("max_date"), none, none, none),
-        shape("hosts", report["hosts"], F.col("host"), none, F.col("rank"), none, none),
-        shape("years", report["years"], F.col("label"), F.col("start_date"), none, none,
-              F.when(F.col("selected"), F.lit("selected"))),
-        shape("drill", report["drill"], F.col("label"), F.col("start_date"), none, none, F.col("kind")),
+        _section("headline", report["headline"], F.col("title"), None, F.col("position"), value, label),
+        _section("timeline", report["timeline"], F.col("type"), F.col("date"), None, F.col("visitors"), F.col("scaled")),
+        _section("date_bounds", bounds, F.lit("min"), F.col("min_date")),
+        _section("date_bounds", bounds, F.lit("max"), F.col("max_date")),
+        _section("hosts", report["hosts"], F.col("host"), None, rank),
+        _section("years", years, label, start, label=F.when(F.col("selected"), F.lit("selected"))),
+        _section("drill", report["drill"], label, start, label=F.col("kind")),
+        *[_section(name, report[name], value, None, rank, count, label) for name, *_ in TABLES],
     ]
-    for name, *_ in TABLES:
-        t = report[name]
-        parts.append(shape(name, t, F.col("value"), none, F.col("rank"), F.col("count"), F.col("label")))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -273,12 +295,29 @@ def dashboard_report(
     The page (a few hundred rows) is computed once and written under the
     shared checkpoint folder, after which the persisted selection is released.
     """
+    return _page(spark, folder, start, end, filters, today, flatten)
+
+
+def dashboard_report_sections(
+    spark: SparkSession,
+    folder: str,
+    start: str | None = "2024-01-01",
+    end: str | None = "2024-12-31",
+    filters: dict | None = None,
+    today: dt.date = EXAMPLE_TODAY,
+) -> DataFrame:
+    """The dashboard of one site (or other filter) and range as one long table, ready to store or draw."""
+    return _page(spark, folder, start, end, {"host": "harbor-notes.example"} if filters is None else filters, today, sections)
+
+
+def _page(spark: SparkSession, folder: str, start, end, filters, today: dt.date, shape) -> DataFrame:
+    """Compute a page once, write it, and release the selection that its tables share."""
     hits = T.page_hits(spark, folder)
     views = with_visitor(hits, T.confirmations(spark, folder))
     report = dashboard(views, start, end, filters, today, stored=hits)
     target = scratch_path(spark, "dashboard-page")
     try:
-        flatten(report).repartition(1).write.parquet(target)
+        shape(report).repartition(1).write.parquet(target)
     finally:
         report["selection"].unpersist()
     return spark.read.schema(PAGE).parquet(target)
