@@ -107,6 +107,10 @@ def test_subscriber_count(spark, ua, expected):
         ("", None),
         (None, None),
         ("https://www.", None),
+        ("https://a.example:65535/x", "a.example"),
+        ("https://a.example:00080", "a.example"),
+        ("https://a.example:65536/x", None),
+        ("https://a.example:99999/x", None),
         ("http://sub.site.example?q=1", "sub.site.example"),
     ],
 )

@@ -173,7 +173,9 @@ def fingerprint(ip: Column, user_agent: Column, agent_name: Column) -> Column:
 
 # URL schemes whose hosts are case-insensitive and lower-cased by URL parsing.
 WEB_SCHEMES = ("http", "https", "ws", "wss", "ftp")
-URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\[\]]*)(?::[0-9]*)?(?:[/?#].*)?$"
+# A port is empty or at most 65535.
+PORT = r"0*(?:[0-5]?[0-9]{0,4}|6[0-4][0-9]{3}|65[0-4][0-9]{2}|655[0-2][0-9]|6553[0-5])"
+URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:\[\]]*)(?::" + PORT + r")?(?:[/?#].*)?$"
 # Characters a host may not contain.
 FORBIDDEN_HOST = r"[\x00-\x20#%/:<>?@\[\\\]^|\x7f]"
 
