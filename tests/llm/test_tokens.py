@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import pytest
 import tokenizers
@@ -62,3 +63,15 @@ def test_long_texts_without_spaces_are_not_remembered(path):
     texts = ["".join(chr(chance.randrange(0x4E00, 0x9FA0)) for _ in range(5000)) for _ in range(20)]
     assert [tokenizer.decode(tokenizer.encode(text)) for text in texts] == texts
     assert max(map(len, [*tokenizer.words, *tokenizer.chunks, ""])) <= 41
+
+
+def test_states_take_little_memory(path):
+    with open(path) as file:
+        tokenizer = Tokenizer(file.read())
+    random.seed(10)
+    text = "".join(random.choices("abcdefghijklmnoprstuvwy", k=60_000))  # one word, too long to be remembered
+    tracemalloc.start()
+    tokenizer.encode(text)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used / len(tokenizer.states) < 500  # bytes

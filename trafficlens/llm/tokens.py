@@ -68,7 +68,8 @@ class Tokenizer:
             if whole in self.made:
                 raise ValueError(f"two merges make the token {self.label[whole]!r}")
             self.merges[x, y], self.made[whole] = rank, (rank, x, y)
-        self.beginnings = {t[:n] for t in self.token for n in range(len(t) + 1)}
+        beginnings = {t[:n] for t in self.token for n in range(len(t) + 1)}
+        self.beginnings = {t: t for t in beginnings}  # states share these bytes
         if unknown := [b for b in range(256) if bytes([b]) not in self.token]:
             raise ValueError(f"bytes without a token: {unknown}")
         self._reset()
@@ -81,9 +82,10 @@ class Tokenizer:
         self._reset()
 
     def _reset(self):
-        self.arcs: dict[tuple, bool] = {}
+        self.arcs: dict[int, bool] = {}
         start = (b"", (None,))
-        self.states, self.number, self.next, self.last = [start], {start: 0}, [{}], [None]
+        self.states, self.number, self.last = [start], {start: 0}, array("i", [0])
+        self.next: dict[int, int] = {}  # by 256 * state + byte: one table takes far less memory than one a state
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
@@ -109,20 +111,19 @@ class Tokenizer:
                 continue
             if before is None:
                 break
-            arc = self.arcs.get((before, token))
+            arc = self.arcs.get(before << 32 | token)
             if arc is None:
-                arc = self.arcs[before, token] = self.follows(before, token, len(self.merges))
+                arc = self.arcs[before << 32 | token] = self.follows(before, token, len(self.merges))
             if arc:
                 break
         while suffix not in self.beginnings:
             suffix = suffix[1:]
-        found = suffix, (token, *lasts[: len(suffix)])
+        found = self.beginnings[suffix], (token, *lasts[: len(suffix)])
         number = self.number.setdefault(found, len(self.states))
         if number == len(self.states):
             self.states.append(found)
-            self.next.append({})
-            self.last.append((token, len(self.label[token])))
-        self.next[state][byte] = number
+            self.last.append(token)
+        self.next[state << 8 | byte] = number
         return number
 
     def _word(self, word: str) -> bytes:
@@ -133,14 +134,14 @@ class Tokenizer:
             self.words = {}
         state, steps, lasts = 0, self.next, []
         for byte in word.encode():
-            to = steps[state].get(byte)
+            to = steps.get(state << 8 | byte)
             state = self._grow(state, byte) if to is None else to
             lasts.append(state)
         ids, at = [], len(lasts)
         while at:
-            token, length = self.last[lasts[at - 1]]
+            token = self.last[lasts[at - 1]]
             ids.append(token)
-            at -= length
+            at -= len(self.label[token])
         ids = array("i", reversed(ids)).tobytes()
         if len(word) <= WORD_LENGTH:
             self.words[word] = ids
