@@ -2,17 +2,20 @@
 
 ``dashboard`` returns the result tables as lazy DataFrames over one shared,
 filtered and narrowed input. The batch jobs answer many saved dashboard
-requests in one pass: each request expands into the days it covers, the views
-are pre-aggregated per day and filtered dimensions, and an equi-join on both
-routes every view group to the requests that select it. No request is answered with its own scan.
+requests in one pass: views are summed up once per combination of filter values,
+by blocks of days, and each request reads the few sums that make its range. No
+request is answered with its own scan, and none touches single views.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.operators import breakdowns as B
@@ -83,61 +86,161 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _request_days(parsed: DataFrame, lo: dt.date | None, hi: dt.date | None) -> DataFrame:
-    """One row per request and day it covers, clipped to the days the fact table holds."""
-    if lo is None:
-        return parsed.where(F.lit(False)).select("*", F.lit(None).cast("date").alias("date"))
-    start = F.greatest(F.col("from_date"), F.lit(lo))
-    end = F.least(F.col("to_date"), F.lit(hi))
-    return parsed.where(start <= end).select("*", F.explode(F.sequence(start, end)).alias("date"))
+def _bounds(views: DataFrame):
+    row = views.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+    return row["lo"], row["hi"]
 
 
-def _selected(views: DataFrame, days: DataFrame, dimensions: tuple[str, ...], keep: list[str], total: Column) -> DataFrame:
-    """(request_id, keep, total): what each request selects, combined per day.
+def _routed(views: DataFrame, parsed: DataFrame, dimensions: tuple[str, ...]) -> tuple[DataFrame, DataFrame, int]:
+    """Views and requests by selection, that is by the filter values asked for, whatever the dates.
 
-    Requests are sorted by the set of dimensions they filter, of which there are
-    at most 2 to the number of dimensions. For each set in use, views are reduced
-    to those dimensions, which then are join keys beside the day.
+    Returns the requests as (request_id, selection, first, last), the views that
+    a selection holds with ``selection`` and ``day``, and the number of days.
+    Days count from the first one of ``views``, and requests are clipped to them.
+
+    Selections are sorted by the set of dimensions they filter, of which there
+    are at most 2 to the number of dimensions. For each set in use, a view's
+    values of those dimensions are the join keys, so it meets one selection a set.
     """
+    bounds = _bounds(views)
+    lo, hi = (F.lit(day).cast("date") for day in bounds)
     bits = {d: 1 << i for i, d in enumerate(dimensions)}
     used = F.lit(0)
     for d, bit in bits.items():
         used = used + F.when(F.col(d).isNotNull(), bit).otherwise(0)
-        days = days.where(F.col(d).isNull() | (F.col(d) != ""))
-    days = days.select("request_id", "date", used.alias("filters"), *dimensions)
-    sets = [row["filters"] for row in days.select("filters").distinct().collect()]
-    each = views.withColumn("filters", F.explode(F.array(*map(F.lit, sets)).cast("array<int>")))
-    keys = [F.when(F.col("filters").bitwiseAND(bit) != 0, F.col(d)).alias(f"_{d}") for d, bit in bits.items()]
-    grouped = each.groupBy("date", "filters", *keys, *[F.col(c).alias(f"{c}_") for c in keep]).agg(total.alias("total"))
-    same = (grouped["date"] == days["date"]) & (grouped["filters"] == days["filters"])
-    for d in dimensions:
-        same = same & grouped[f"_{d}"].eqNullSafe(days[d])
-    return grouped.join(days, same).select("request_id", *[F.col(f"{c}_").alias(c) for c in keep], "total")
-
-
-def _bounds(views: DataFrame):
-    row = views.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    return row["lo"], row["hi"]
+        parsed = parsed.where(F.col(d).isNull() | (F.col(d) != ""))
+    asked = parsed.select(
+        "request_id",
+        F.datediff(F.greatest("from_date", lo), lo).alias("first"),
+        F.datediff(F.least("to_date", hi), lo).alias("last"),
+        used.alias("filters"),
+        *dimensions,
+    ).where("first <= last")
+    # Written once: that fixes the numbers, and the join with the views knows the size.
+    path = scratch_path(views.sparkSession, "selections")
+    numbered = asked.select("filters", *[F.col(d).alias(f"_{d}") for d in dimensions]).distinct()
+    numbered = numbered.withColumn("selection", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    selections = views.sparkSession.read.schema(numbered.schema).parquet(path)
+
+    def joined(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+        same = rows["filters"] == selections["filters"]
+        for d, key in keys.items():
+            same = same & key.eqNullSafe(selections[f"_{d}"])
+        return rows.join(selections, same).drop(selections["filters"], *[selections[f"_{d}"] for d in dimensions])
+
+    sets = [row["filters"] for row in selections.select("filters").distinct().collect()]
+    each = views.withColumns(
+        {"day": F.datediff("date", lo), "filters": F.explode(F.array(*map(F.lit, sets)).cast("array<int>"))}
+    )
+    keys = {d: F.when(each["filters"].bitwiseAND(bit) != 0, each[d]) for d, bit in bits.items()}
+    requests = joined(asked, {d: asked[d] for d in dimensions}).select("request_id", "selection", "first", "last")
+    days = 0 if bounds[0] is None else (bounds[1] - bounds[0]).days + 1
+    return requests, joined(each, keys), days
+
+
+def _nearest(places: np.ndarray, mult: np.ndarray, passed: np.ufunc) -> np.ndarray:
+    """For each view the nearest one, along ``places``, whose ``mult`` isn't ``passed`` by its own; -1 if none."""
+    left = np.arange(len(mult))
+    while len(left):
+        left = left[places[left] >= 0]
+        left = left[passed(mult[places[left]], mult[left])]
+        places[left] = places[places[left]]
+    return places
+
+
+def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(selection, type, first, last, mult, visitors) steps of the totals, from rows of one visitor's views each.
+
+    In a range of days a visitor counts with the first of its largest views. A
+    view is that one if the range begins after the nearest earlier view that is
+    no smaller and ends before the nearest later one that is larger. This is a
+    rectangle over (first day, last day), given by its corners: the total of a
+    range is the sum of all steps at or before both of its days.
+    """
+    for batch in batches:
+        views = batch.column("views")
+        row = np.repeat(np.arange(len(views)), views.value_lengths().to_numpy())
+        day, mult = (column.to_numpy().astype(np.int64) for column in views.flatten().flatten())
+        order = np.lexsort((mult, day, row))
+        row, day, mult, place = row[order], day[order], mult[order], np.arange(len(row))
+        again = row[1:] == row[:-1]
+        before = _nearest(np.where(np.r_[False, again], place - 1, -1), mult, np.less)
+        after = _nearest(np.where(np.r_[again, False], place + 1, -1), mult, np.less_equal)
+        begin, ended = np.where(before >= 0, day[before] + 1, 0), after >= 0
+        at = np.concatenate([place, place, place[ended], place[ended]])
+        first = np.concatenate([begin, day + 1, begin[ended], day[ended] + 1])
+        last = np.concatenate([day, day, day[after[ended]], day[after[ended]]])
+        sign = np.repeat([1, -1, -1, 1], [len(place), len(place), ended.sum(), ended.sum()])
+        groups = batch.select(["selection", "type"]).take(pa.array(row[at]))
+        steps = [pa.array(column) for column in (first, last, sign * mult[at], sign)]
+        yield pa.RecordBatch.from_arrays([*groups.columns, *steps], ["selection", "type", "first", "last", "mult", "visitors"])
+
+
+def _range_totals(held: DataFrame, days: int) -> DataFrame:
+    """(selection, type, level, block, since, until, mult, visitors) sums of `_changes`.
+
+    First days are summed by blocks of 1, 2, 4, ... days, since the days up to any
+    one are a few whole blocks. A sum holds for last days from ``since`` until
+    before ``until``. The rows grow with the days, not with the visitors.
+    """
+    seen = F.collect_set(F.struct("day", F.coalesce("mult", F.lit(0)).alias("mult")))
+    visitors = held.groupBy("selection", "type", "visitor").agg(seen.alias("views")).drop("visitor")
+    changes = visitors.mapInArrow(_changes, "selection bigint, type string, first bigint, last bigint, mult bigint, visitors bigint")
+    sums = [F.sum(c).alias(c) for c in ("mult", "visitors")]
+    changes = changes.groupBy("selection", "type", "first", "last").agg(*sums)
+    levels = F.expr(f"filter(sequence(0, {days.bit_length()}), l -> shiftright(first, l) % 2 = 0)")
+    keys = ["selection", "type", "level", "block"]
+    blocks = changes.withColumn("level", F.explode(levels)).withColumn("block", F.expr("shiftright(first, level)"))
+    order = Window.partitionBy(*keys).orderBy("last")
+    return blocks.groupBy(*keys, "last").agg(*sums).select(
+        *keys,
+        F.col("last").alias("since"),
+        F.coalesce(F.lead("last").over(order), F.lit(days)).alias("until"),
+        *[F.sum(c).over(order).alias(c) for c in ("mult", "visitors")],
+    )
 
 
 def visitor_totals_batch(views: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, type, visitors) for many dashboard requests at once."""
-    parsed = parse_requests(requests)
-    lo, hi = _bounds(views)
-    chosen = _selected(views, _request_days(parsed, lo, hi), B.DIMENSIONS, ["type", "visitor"], F.max("mult"))
-    return V.weighted_visitors(chosen.withColumnRenamed("total", "mult"), ["request_id", "type"])
+    """(request_id, type, visitors) for many dashboard requests at once.
+
+    Visitors are gathered once per selection, not per request. What they add to
+    ranges of days is summed up beforehand, so a request reads a few sums,
+    however many visitors it covers.
+    """
+    asked, held, days = _routed(views, parse_requests(requests), B.DIMENSIONS)
+    levels = F.expr(f"filter(sequence(0, {days.bit_length()}), l -> shiftright(first + 1, l) % 2 = 1)")
+    asked = asked.withColumn("level", F.explode(levels)).withColumn("block", F.expr("shiftright(first + 1L, level) - 1"))
+    found = asked.join(_range_totals(held, days), ["selection", "level", "block"]).where("last >= since and last < until")
+    totals = found.groupBy("request_id", "type").agg(F.sum("mult").alias("total"), F.sum("visitors").alias("seen"))
+    return totals.where("seen > 0").select("request_id", "type", F.col("total").alias("visitors"))
 
 
 def top_paths_batch(views: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
-    """(request_id, rank, value, count): each request's top browser paths with Others."""
+    """(request_id, rank, value, count): each request's top browser paths with Others.
+
+    Views are counted by blocks of 1, 2, 4, ... days, and a request adds up the
+    few blocks that make its range.
+    """
     parsed = parse_requests(requests)
     parsed = parsed.where(F.col("type").isNull() | (F.col("type") == "browser"))
     browser = views.where((F.col("type") == "browser") & F.col("path").isNotNull())
-    lo, hi = _bounds(browser)
-    others = tuple(d for d in B.DIMENSIONS if d != "type")
-    chosen = _selected(browser, _request_days(parsed, lo, hi), others, ["path"], F.count(F.lit(1)))
-    counts = chosen.groupBy("request_id", F.col("path").alias("value")).agg(F.sum("total").alias("count"))
-    return B.top_with_others(counts, n, keys=("request_id",))
+    asked, held, days = _routed(browser, parsed, tuple(d for d in B.DIMENSIONS if d != "type"))
+    levels = f"sequence(0, {days.bit_length()})"
+    daily = held.groupBy("selection", "path", "day").agg(F.count(F.lit(1)).alias("count"))
+    blocks = daily.withColumn("level", F.explode(F.expr(levels))).withColumn("block", F.expr("shiftright(day, level)"))
+    blocks = blocks.groupBy("selection", "level", "block", "path").agg(F.sum("count").alias("count"))
+    # At each level, what is left of the range may begin or end with half of a larger block.
+    low, high = "shiftright(first + shiftleft(1, l) - 1, l)", "shiftright(last + 1, l)"
+    parts = (
+        f"flatten(transform({levels}, l -> filter(array("
+        f"if({low} < {high} and {low} % 2 = 1, struct(l as level, {low} as block), null), "
+        f"if({low} < {high} and {high} % 2 = 1, struct(l as level, {high} - 1 as block), null)), p -> p is not null)))"
+    )
+    asked = asked.select("request_id", "selection", F.explode(F.expr(parts)).alias("part"))
+    asked = asked.select("request_id", "selection", "part.level", "part.block")
+    counts = asked.join(blocks, ["selection", "level", "block"]).groupBy("request_id", F.col("path").alias("value"))
+    return B.top_with_others(counts.agg(F.sum("count").alias("count")), n, keys=("request_id",))
 
 
 def _view_tables(selected: DataFrame) -> DataFrame:
